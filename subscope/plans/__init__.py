@@ -7,7 +7,7 @@ for the command line and for callers that pick a job by name.
 
 from __future__ import annotations
 
-from subscope.plans import reports
+from subscope.plans import lifecycle, overview, reports
 
 JOBS = {
     name: getattr(reports, name)
@@ -20,3 +20,23 @@ JOBS = {
         "cancellation_summary", "country_cancellation_report", "country_cancellation_summary",
     )
 }
+JOBS.update({
+    name: getattr(overview, name)
+    for name in (
+        "filter_options", "available_months", "paid_flags", "date_filtered_events", "month_filtered_events",
+        "type_counts", "daily_type_counts", "monthly_type_counts", "country_share", "package_counts",
+        "package_share", "settled_summary", "daily_settled_counts", "monthly_settled_counts",
+        "settled_share_summary", "daily_settled_share", "monthly_settled_share",
+    )
+})
+JOBS.update({
+    name: getattr(lifecycle, name)
+    for name in (
+        "user_lifetimes", "survival_funnel", "cancelled_duration_stats", "cancelled_duration_modes",
+        "user_status_counts", "cohort_retention", "cohort_retention_matrix", "lifetime_histogram",
+        "longest_lifetimes", "approx_cancelled_duration_quantiles", "conversion_delays", "conversion_summary",
+        "conversion_histogram", "fastest_conversions", "approx_conversion_delay_quantiles",
+        "subscription_durations", "duration_summary", "duration_histogram", "longest_subscriptions",
+        "approx_duration_quantiles",
+    )
+})
