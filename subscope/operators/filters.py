@@ -51,7 +51,7 @@ def filter_date_range(
         cond = cond & (F.col(ts_col) >= _midnight(start))
     if end is not None:
         upper = _midnight(end)
-        cond = cond & ((F.col(ts_col) < F.timestampadd("DAY", F.lit(1), upper)) if whole_end_day else (F.col(ts_col) <= upper))
+        cond = cond & ((F.col(ts_col) < F.timestamp_add("DAY", F.lit(1), upper)) if whole_end_day else (F.col(ts_col) <= upper))
     return df.where(cond) if (start is not None or end is not None) else df
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subscope.functions import is_settled, span_days
 from subscope.operators.filters import complete_rows
-from subscope.operators.reports.rollup import by_month, daily, extremes, per
+from subscope.operators.reports.rollup import by_month, daily, extremes, overall_span, per
 from subscope.schema import MONEY_SUM
 
 REVENUE_COLUMNS = ("event_ts", "payment_ts", "amount", "event_type")
@@ -94,15 +94,15 @@ def country_revenue_report(df: DataFrame) -> DataFrame:
     """Per country: settled revenue, its average over the overall span and over days with
     revenue above 0, and best and worst days (zero days take part)."""
     days = _country_days(df)
-    overall_span = days.select(span_days(F.min("first_ts"), F.max("last_ts"))).scalar()
     countries = days.groupBy("country").agg(
         _money(F.sum("revenue")).alias("revenue"),
         F.count_if(F.col("revenue") > 0).alias("revenue_days"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
         *extremes("revenue", "best", "worst"),
     )
     return countries.select(
         "country", "revenue",
-        per("revenue", overall_span).alias("per_span_day"),
+        per("revenue", overall_span()).alias("per_span_day"),
         per("revenue", "revenue_days").alias("per_revenue_day"),
         "best_day", "best_revenue", "worst_day", "worst_revenue",
     )

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscope.functions import month_key, month_length, ratio
+from subscope.functions import month_key, month_length, ratio, span_days
 
 
 def daily(df: DataFrame, day: Column, measures: dict[str, Column], keys: Sequence[str] = ()) -> DataFrame:
@@ -53,6 +53,16 @@ def by_month(days: DataFrame, aggregates: list[Column]) -> DataFrame:
     )
 
 
+def overall_span(first: str = "first_ts", last: str = "last_ts") -> Column:
+    """Span in whole days over every row of an aggregated table (one row per group).
+
+    The frame covers the whole table, which holds one row per country or day,
+    so the scalar is computed without rescanning the events.
+    """
+    everything = Window.partitionBy()
+    return span_days(F.min(first).over(everything), F.max(last).over(everything))
+
+
 def per(numerator: str | Column, denominator: str | Column) -> Column:
     """Double ratio, 0 when the denominator is 0 or missing."""
     return ratio(numerator, denominator)

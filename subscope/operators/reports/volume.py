@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from subscope.functions import CANCELLED, is_paid_type, span_days
 from subscope.operators.filters import complete_rows
-from subscope.operators.reports.rollup import by_month, daily, extremes, per, percent
+from subscope.operators.reports.rollup import by_month, daily, extremes, overall_span, per, percent
 
 
 def _lower_type_is(word: str) -> Column:
@@ -81,13 +81,13 @@ def country_volume_report(df: DataFrame) -> DataFrame:
     """Per country (exact text): events, average over the overall span and over active days,
     busiest and quietest days."""
     days = _event_days(_country_base(df), keys=("country",))
-    overall_span = days.select(span_days(F.min("first_ts"), F.max("last_ts"))).scalar()
     countries = days.groupBy("country").agg(
         F.sum("events").alias("events"), F.count("*").alias("active_days"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
         *extremes("events", "busiest", "quietest"),
     )
     return countries.select(
-        "country", "events", per("events", overall_span).alias("per_span_day"),
+        "country", "events", per("events", overall_span()).alias("per_span_day"),
         per("events", "active_days").alias("per_active_day"),
         "busiest_day", "busiest_events", "quietest_day", "quietest_events",
     )
@@ -150,15 +150,17 @@ def _family_summary(df: DataFrame, flag: Column, name: str, share: str, best: st
 
 def _country_family(df: DataFrame, flag: Column, name: str, share: str, best: str, worst: str) -> DataFrame:
     days = _family_days(df, flag, name, with_country=True)
-    overall_span = days.select(span_days(F.min("first_ts"), F.max("last_ts"))).scalar()
     measured = F.col(name) > 0
     countries = days.groupBy("country").agg(
         F.sum(name).alias(name), F.sum("events").alias("traffic"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
         *extremes(name, best, worst, when=measured),
-    ).where(F.col(name) > 0)
-    return countries.select(
+    )
+    # The span covers every base row, so it is taken before countries without events are dropped.
+    spanned = countries.withColumn("span_days", overall_span())
+    return spanned.where(F.col(name) > 0).select(
         "country", name, "traffic", percent(name, "traffic").alias(share),
-        per(name, overall_span).alias("per_span_day"),
+        per(name, "span_days").alias("per_span_day"),
         f"{best}_day", f"{best}_{name}", f"{worst}_day", f"{worst}_{name}",
     )
 

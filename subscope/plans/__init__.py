@@ -7,7 +7,7 @@ for the command line and for callers that pick a job by name.
 
 from __future__ import annotations
 
-from subscope.plans import lifecycle, overview, reports
+from subscope.plans import forecast, lifecycle, overview, reports, sources
 
 JOBS = {
     name: getattr(reports, name)
@@ -40,3 +40,19 @@ JOBS.update({
         "approx_duration_quantiles",
     )
 })
+JOBS.update({
+    name: getattr(forecast, name)
+    for name in (
+        "paid_amount_outlier_bounds", "revenue_history", "weekly_trend_forecast", "seasonal_revenue_forecast",
+        "country_type_trend_forecast", "forecast_totals", "forecast_timeline", "volume_history",
+        "volume_forecast", "churn_history", "churn_forecast", "churn_forecast_summary", "revenue_features",
+        "boosted_revenue_forecast", "forest_revenue_forecast",
+    )
+})
+JOBS.update({
+    name: getattr(sources, name)
+    for name in (
+        "load_subscription_events", "coerce_exported_events", "export_monthly_volume_report",
+        "full_refresh_snapshot", "merge_event_changes", "current_monthly_revenue_report",
+    )
+})

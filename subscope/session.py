@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "subscope") -> SparkSession:
@@ -46,3 +46,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and continue from the copy.
+
+    Used for small aggregated tables (one row per series and day) that several
+    later steps read: they are computed once, and lineage is cut so a lost
+    executor never forces the event scan to be replayed.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

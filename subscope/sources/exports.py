@@ -39,7 +39,7 @@ def parse_timestamp(text: Column) -> Column:
         F.length(zone) == 6,
         sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int")),
     ).otherwise(F.lit(0))
-    return F.when(ok, F.timestampadd("MINUTE", -offset_minutes, local))
+    return F.when(ok, F.timestamp_add("MINUTE", -offset_minutes, local))
 
 
 def parse_amount(text: Column, dtype: T.DecimalType = T.DecimalType(10, 2)) -> Column:
