@@ -41,8 +41,11 @@ def boosted_revenue_forecast(features: DataFrame, trees: int = BOOSTED_TREES) ->
     Predicts the future rows of ``features``; fewer than 5 history rows give no rows.
     """
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
-    history = assembled.where(~F.col("is_future")).persist(StorageLevel.MEMORY_AND_DISK)
-    future = assembled.where(F.col("is_future")).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per observed day: the table is bounded by the calendar, not by the
+    # number of events, so a single cached partition keeps the 200 boosting
+    # rounds free of per-task scheduling overhead.
+    history = assembled.where(~F.col("is_future")).coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+    future = assembled.where(F.col("is_future")).coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
     spark = features.sparkSession
     empty = spark.createDataFrame([], "series string, day date, forecast double")
     if history.count() < MIN_BOOSTED_DAYS:

@@ -7,7 +7,7 @@ for the command line and for callers that pick a job by name.
 
 from __future__ import annotations
 
-from subscope.plans import forecast, lifecycle, overview, reports, sources
+from subscope.plans import dashboard, forecast, lifecycle, overview, reports, sources
 
 JOBS = {
     name: getattr(reports, name)
@@ -56,3 +56,4 @@ JOBS.update({
         "full_refresh_snapshot", "merge_event_changes", "current_monthly_revenue_report",
     )
 })
+JOBS["dashboard_snapshot_reports"] = dashboard.dashboard_snapshot_reports
