@@ -27,8 +27,8 @@ MIN_DAYS = 5
 CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
 WEEKLY_ORDER = 3
-CHANGEPOINT_PENALTY = 20.0
-SEASONAL_PENALTY = 0.1
+CHANGEPOINT_PENALTY = 0.1
+SEASONAL_PENALTY = 0.01
 
 
 def make_model(
