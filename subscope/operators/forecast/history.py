@@ -55,12 +55,14 @@ def outlier_stats(rows: DataFrame, value: str = "value", min_rows: int = REVENUE
     """Scalar struct(rows, p25, p75, lower, upper) over ``rows``; bounds NULL below ``min_rows``.
 
     Quartiles are exact and linearly interpolated.  The exact percentile keeps
-    one counter per distinct value, which suits money amounts.
+    one counter per distinct value, which suits money amounts.  The one-row
+    result is written once, so every use of the bounds reads it instead of
+    recomputing the quartiles.
     """
     q = F.percentile(F.col(value), [0.25, 0.75])
-    agg = rows.agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
+    agg = materialize(rows.agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p75")
-    )
+    ))
     enough = F.col("n") >= F.lit(min_rows)
     iqr = F.col("p75") - F.col("p25")
     return agg.select(

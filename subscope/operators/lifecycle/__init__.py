@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions import fractional_days, month_key, ratio
+from subscope.session import materialize
 
 SURVIVAL_THRESHOLDS: tuple[int, ...] = (0, 10, 30, 60, 365)
 ACTIVE, CANCELLED_STATUS = "Active", "Cancelled"
@@ -140,6 +141,7 @@ def cohort_retention(users: DataFrame) -> DataFrame:
 
 def cohort_retention_matrix(retention: DataFrame) -> DataFrame:
     """Cohort retention on the full cohort x observed-month grid, carried forward, 100 before the first value."""
+    retention = materialize(retention)
     months = retention.select(F.array_sort(F.collect_set("month_on_book"))).scalar()
     grid = retention.select("cohort").distinct().select("cohort", F.explode(months).alias("month_on_book"))
     cells = grid.join(retention.select("cohort", "month_on_book", "retention_rate"), ["cohort", "month_on_book"], "left")
@@ -153,11 +155,14 @@ def cohort_retention_matrix(retention: DataFrame) -> DataFrame:
 def equal_bins(values: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Counts per equal-width bin over [min, max] of ``col``; the last bin also holds the maximum.
 
-    Bin edges come from two scalar aggregates, so each row is binned where it
-    lies and only (bin, group) counts are shuffled.
+    The per-user table is written once to the shared checkpoint folder, so the
+    bin edges (two scalar aggregates) and the binning read that copy instead of
+    recomputing the users from the events.  Each row is binned where it lies
+    and only (bin, group) counts are shuffled.
     """
-    lo = values.select(F.min(col)).scalar()
-    hi = values.select(F.max(col)).scalar()
+    values = materialize(values.select(col, *by))
+    edges = values.select(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
+    lo, hi = edges.getField("lo"), edges.getField("hi")
     width = (hi - lo) / F.lit(float(bins))
     raw_bin = F.floor((F.col(col) - lo) / width) + F.lit(1)
     b = F.when(hi == lo, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins))).cast("int")

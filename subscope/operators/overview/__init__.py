@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from subscope.functions import PACKAGES, STANDARD_TYPES, is_paid_type, is_settled, month_key, ratio, title_words
 from subscope.operators.filters import apply_filters, paid_type_selection
 from subscope.schema import MONEY_SUM
+from subscope.session import materialize
 
 
 def _filtered(df: DataFrame, filters: dict | None) -> DataFrame:
@@ -103,13 +104,15 @@ def daily_type_counts(df: DataFrame, filters: dict | None = None) -> DataFrame:
     """Rows per day and raw type on a complete, zero-filled grid.
 
     Days run over the given date bounds, else from the first to the last event
-    date; types are those selected, else every non-NULL type seen.
+    date; types are those selected, else every non-NULL type seen.  The sparse
+    (day, type) counts are written once to the checkpoint folder; the grid
+    bounds, the type list and the fill all read that calendar-sized copy.
     """
     filters = filters or {}
     rows = _filtered(df, filters).where(F.col("event_type").isNotNull())
-    sparse = rows.groupBy(F.to_date("event_ts").alias("day"), F.col("event_type").alias("type")).agg(
+    sparse = materialize(rows.groupBy(F.to_date("event_ts").alias("day"), F.col("event_type").alias("type")).agg(
         F.count(F.lit(1)).alias("events")
-    )
+    ))
     first = F.to_date(F.lit(str(filters["start"])[:10])) if filters.get("start") else sparse.select(F.min("day")).scalar()
     last = F.to_date(F.lit(str(filters["end"])[:10])) if filters.get("end") else sparse.select(F.max("day")).scalar()
     grid = _grid_types(sparse, filters).select(
@@ -124,9 +127,9 @@ def monthly_type_counts(df: DataFrame, filters: dict | None = None) -> DataFrame
     """Rows per month and raw type on a complete, zero-filled grid from the first to the last month."""
     filters = filters or {}
     rows = _filtered(df, filters).where(F.col("event_type").isNotNull())
-    sparse = rows.groupBy(
+    sparse = materialize(rows.groupBy(
         F.trunc(F.to_date("event_ts"), "month").alias("first"), F.col("event_type").alias("type")
-    ).agg(F.count(F.lit(1)).alias("events"))
+    ).agg(F.count(F.lit(1)).alias("events")))
     lo = sparse.select(F.min("first")).scalar()
     hi = sparse.select(F.max("first")).scalar()
     grid = _grid_types(sparse, filters).select(
