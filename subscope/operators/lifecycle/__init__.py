@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions import fractional_days, month_key, ratio
+from subscope.functions.quantiles import exact_quantile_columns
 from subscope.session import materialize
 
 SURVIVAL_THRESHOLDS: tuple[int, ...] = (0, 10, 30, 60, 365)
@@ -84,14 +85,17 @@ def _zero(c: Column) -> Column:
 
 
 def cancelled_duration_stats(users: DataFrame) -> DataFrame:
-    """Cancelled users: count, mean, median and interpolated quartiles of duration; zeros if none."""
-    q = F.percentile(F.col("duration_days"), [0.25, 0.5, 0.75])
-    out = users.where(F.col("status") == CANCELLED_STATUS).agg(
-        F.count(F.lit(1)).alias("users"), F.avg("duration_days").alias("mean_days"), q.alias("q")
-    )
+    """Cancelled users: count, mean, median and interpolated quartiles of duration; zeros if none.
+
+    The quartiles are exact (see :mod:`subscope.functions.quantiles`) without
+    buffering every user's duration in one task.
+    """
+    cancelled = materialize(users.where(F.col("status") == CANCELLED_STATUS).select("duration_days"))
+    p25, median, p75 = exact_quantile_columns(cancelled, "duration_days", [0.25, 0.5, 0.75])
+    out = cancelled.agg(F.count(F.lit(1)).alias("users"), F.avg("duration_days").alias("mean_days"))
     return out.select(
-        "users", _zero(F.col("mean_days")).alias("mean_days"), _zero(F.col("q")[1]).alias("median_days"),
-        _zero(F.col("q")[0]).alias("p25_days"), _zero(F.col("q")[2]).alias("p75_days"),
+        "users", _zero(F.col("mean_days")).alias("mean_days"), _zero(median).alias("median_days"),
+        _zero(p25).alias("p25_days"), _zero(p75).alias("p75_days"),
     )
 
 
@@ -217,10 +221,11 @@ def _days_label(value: Column, with_seconds: bool) -> Column:
 
 
 def _summary(values: DataFrame, col: str, with_seconds: bool) -> DataFrame:
+    values = materialize(values.select(col))
+    (median,) = exact_quantile_columns(values, col, [0.5])
     out = values.agg(
-        F.count(F.lit(1)).alias("users"), F.avg(col).alias("mean"), F.median(col).alias("median"),
-        F.min(col).alias("min"), F.max(col).alias("max"),
-    )
+        F.count(F.lit(1)).alias("users"), F.avg(col).alias("mean"), F.min(col).alias("min"), F.max(col).alias("max"),
+    ).withColumn("median", median)
     stats = ["mean", "median", "min", "max"]
     out = out.select("users", *[_zero(F.col(c)).alias(f"{c}_days") for c in stats])
     return out.select("*", *[_days_label(F.col(f"{c}_days"), with_seconds).alias(f"{c}_label") for c in stats])

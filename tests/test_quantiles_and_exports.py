@@ -81,3 +81,22 @@ def test_export_keeps_every_row(spark, data_root):
     assert JOBS["coerce_exported_events"](spark, tables).count() == raw.count()
     typed = JOBS["coerce_exported_events"](spark, tables)
     assert typed.where(F.col("event_ts").isNull()).count() >= raw.where(F.col("dateUTC").isNull()).count()
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 1000, 60000])
+def test_exact_quantiles_match_interpolated_order_statistics(spark, n):
+    import numpy as np
+
+    from subscope.functions.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(n)
+    # Rounded values give many ties, the case where ranks are easiest to miss.
+    values = rng.exponential(30, n).round(1)
+    df = spark.createDataFrame([(float(x),) for x in values], "d double")
+    got = exact_quantiles(df, "d", [0.1, 0.25, 0.5, 0.75, 0.99], accuracy=500).collect()[0]
+    assert got.n == n
+    if n:
+        expected = np.quantile(values, [0.1, 0.25, 0.5, 0.75, 0.99])
+        assert [got.q0, got.q1, got.q2, got.q3, got.q4] == pytest.approx(list(expected), abs=1e-9)
+    else:
+        assert got.q2 is None
