@@ -17,9 +17,11 @@ from subscope.plans.tables import EVENTS, raw_changes, raw_exports, table_path
 from subscope.schema import CANONICAL_COLUMNS
 from subscope.session import shared_dir
 from subscope.sources import coerce_exported_events as coerce
-from subscope.sources.events import canonical_columns, load_subscription_events as load_events, read_source_events
+from subscope.sources.events import canonical_columns, dated_rows, read_source_events
+from subscope.sources.events import load_subscription_events as load_events
 from subscope.sources.snapshot import (
     current_rows,
+    merge_changes,
     merge_state,
     read_snapshot,
     read_state,
@@ -61,7 +63,8 @@ def _merged_state_path(spark: SparkSession, tables_dir: str) -> str:
     snapshot = workspace(spark, tables_dir, "snapshot")
     refresh_snapshot(read_source_events(spark, table_path(tables_dir, EVENTS)), snapshot)
     state_path = workspace(spark, tables_dir, "current")
-    write_state(merge_state(snapshot_state(read_snapshot(spark, snapshot)), raw_changes(spark, tables_dir)), state_path)
+    merged = merge_state(snapshot_state(read_snapshot(spark, snapshot)), raw_changes(spark, tables_dir))
+    write_state(merged, state_path, staged=False, clustered=True)
     return state_path
 
 
@@ -71,6 +74,11 @@ def merge_event_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_monthly_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly settled revenue on the current table (snapshot plus change feed)."""
-    current = current_rows(read_state(spark, _merged_state_path(spark, tables_dir)))
+    """Monthly settled revenue on the current table (snapshot plus change feed).
+
+    The current table is computed in the same plan, without being stored: one
+    pass over the source and the feed, reduced per id, then the report.
+    """
+    source = dated_rows(read_source_events(spark, table_path(tables_dir, EVENTS)))
+    current = merge_changes(source, raw_changes(spark, tables_dir))
     return R.monthly_revenue_report(canonical_columns(current))

@@ -100,6 +100,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 # version wins.  A maximum does not depend on the order or grouping of the
 # batches, and applying a batch twice changes nothing.
 
+# Number of id buckets; size it so one bucket holds about a gigabyte of state.
 STATE_BUCKETS = 64
 VERSION = "version"
 DELETED = "deleted"
@@ -136,16 +137,24 @@ def merge_state(state: DataFrame, changes: DataFrame, buckets: int = STATE_BUCKE
     map-side partial aggregation, so ids without changes pass through without
     a join and a hot id is reduced before it is shuffled.
     """
-    payload = [c for c in SOURCE_COLUMNS if c != "id"] + [VERSION, DELETED, BUCKET]
-    both = state.select("id", *payload).unionByName(change_state(changes, buckets).select("id", *payload))
+    payload = [c for c in SOURCE_COLUMNS if c != "id"] + [VERSION, DELETED]
+    both = state.select(BUCKET, "id", *payload).unionByName(
+        change_state(changes, buckets).select(BUCKET, "id", *payload)
+    )
     order = F.struct(
         F.col(VERSION).isNotNull().alias("_changed"),
         F.col(f"{VERSION}.modified").alias("_modified"),
         F.col(f"{VERSION}.extracted").alias("_extracted"),
     )
-    winners = both.groupBy("id").agg(F.max(F.struct(order.alias("_o"), *[F.col(c) for c in payload])).alias("w"))
-    return winners.select("id", *[F.col(f"w.{c}").alias(c) for c in payload]).select(*SOURCE_COLUMNS, VERSION, DELETED,
-                                                                                      BUCKET)
+    # Shuffled once, by bucket: the per-id reduction and the bucket-partitioned
+    # write both run on that partitioning.  A bucket is a function of the id, so
+    # grouping by (bucket, id) is grouping by id.
+    winners = both.repartition(BUCKET).groupBy(BUCKET, "id").agg(
+        F.max(F.struct(order.alias("_o"), *[F.col(c) for c in payload])).alias("w")
+    )
+    return winners.select(BUCKET, "id", *[F.col(f"w.{c}").alias(c) for c in payload]).select(
+        *SOURCE_COLUMNS, VERSION, DELETED, BUCKET
+    )
 
 
 def current_rows(state: DataFrame) -> DataFrame:
@@ -163,12 +172,23 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return current_rows(merge_state(snapshot_state(snapshot), changes))
 
 
-def write_state(state: DataFrame, target: str) -> None:
-    """Replace the whole state table at ``target`` (staged first, partitioned by bucket)."""
+def write_state(state: DataFrame, target: str, staged: bool = True, clustered: bool = False) -> None:
+    """Replace the whole state table at ``target``, partitioned by bucket.
+
+    Unless ``clustered`` (the output of :func:`merge_state` already is), rows
+    are shuffled by bucket first so each bucket folder is written by one task.
+    With ``staged`` the new state is written completely to a staging folder
+    before the target is touched, which is required when ``state`` is read from
+    ``target`` itself.
+    """
     spark = state.sparkSession
-    staging, staged = _stage(state, target)
+    by_bucket = state if clustered else state.repartition(BUCKET)
+    if not staged:
+        by_bucket.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        return
+    staging, copy = _stage(by_bucket, target)
     try:
-        staged.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        copy.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
     finally:
         _remove_own_folder(spark, staging)
 
