@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subscope.session import materialize
+
 MIN_DAYS = 5
 
 
@@ -35,11 +37,14 @@ def weekly_trend_forecast(
     """
     keys = list(keys)
     last = last_day if last_day is not None else series.select(F.max("day")).scalar()
-    spans = series.groupBy(*keys).agg(F.min("day").alias("first"), F.count(F.lit(1)).alias("n"))
-    timed = series.join(spans, keys).select(
-        *keys, F.col(value).alias("y"), F.datediff("day", "first").cast("double").alias("t"),
-        F.weekday("day").alias("w"),
-    )
+    # Day offsets from each series' first day, via a window per series: a
+    # series has one row per day, so each window partition is calendar-sized.
+    per_series = Window.partitionBy(*keys)
+    timed = materialize(series.select(
+        *keys, F.col(value).alias("y"), F.weekday("day").alias("w"),
+        F.datediff("day", F.min("day").over(per_series)).cast("double").alias("t"),
+    ))
+    spans = timed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max("t").alias("t_last"))
     by_weekday = timed.groupBy(*keys, "w").agg(
         F.count(F.lit(1)).alias("n_w"), F.avg("y").alias("y_w"), F.avg("t").alias("t_w"),
         F.regr_sxy("y", "t").alias("sxy"), F.regr_sxx("y", "t").alias("sxx"),
@@ -53,8 +58,8 @@ def weekly_trend_forecast(
         F.when(F.col("sxx") != 0, F.col("sxy") / F.col("sxx")).otherwise(F.lit(0.0)).alias("slope"),
     )
     future = spans.select(
-        *keys, "first", "n", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("day")
-    ).withColumns({"t": F.datediff("day", "first").cast("double"), "w": F.weekday("day")})
+        *keys, "n", "t_last", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("day")
+    ).withColumns({"t": F.col("t_last") + F.datediff("day", last).cast("double"), "w": F.weekday("day")})
     scored = future.join(fit, keys).join(by_weekday.select(*keys, "w", "y_w", "t_w"), [*keys, "w"], "left")
     fitted = F.coalesce(
         F.col("y_w") + F.col("slope") * (F.col("t") - F.col("t_w")),
