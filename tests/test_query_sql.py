@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck_rows
 from subscope.plans import JOBS
-from subscope.reference_sql import statements
+from subscope.query_sql import statements
 
 CHECKED = sorted(n for n in statements() if n in JOBS)
 
