@@ -69,6 +69,41 @@ def canonical_columns(raw: DataFrame) -> DataFrame:
     return raw.withColumnsRenamed({k: v for k, v in CANONICAL_NAMES.items() if k != v})
 
 
+# Defaults for analysed columns a table may lack: times unknown, amounts 0,
+# type and package "Unknown".
+OPTIONAL_DEFAULTS = {
+    "created_ts": ("timestamp_ntz", None),
+    "start_ts": ("timestamp_ntz", None),
+    "payment_ts": ("timestamp_ntz", None),
+    "cancel_ts": ("timestamp_ntz", None),
+    "amount": ("decimal(10,2)", 0),
+    "list_price": ("decimal(10,2)", 0),
+    "event_type": ("string", "Unknown"),
+    "package": ("string", "Unknown"),
+}
+
+
+def coerce_types(df: DataFrame) -> DataFrame:
+    """Give a canonical table the declared types.
+
+    Text timestamps and amounts are parsed leniently (unparseable values become
+    NULL, see :mod:`subscope.sources.exports`); absent optional columns get
+    their defaults.
+    """
+    from subscope.sources.exports import parse_amount, parse_timestamp
+
+    cols = {}
+    for name, (dtype, default) in OPTIONAL_DEFAULTS.items():
+        if name not in df.columns:
+            cols[name] = F.lit(default).cast(dtype)
+        elif dict(df.dtypes)[name] == "string" and dtype != "string":
+            text = F.col(name)
+            cols[name] = parse_timestamp(text) if dtype == "timestamp_ntz" else parse_amount(text)
+    if "event_ts" in df.columns and dict(df.dtypes)["event_ts"] == "string":
+        cols["event_ts"] = parse_timestamp(F.col("event_ts"))
+    return df.withColumns(cols) if cols else df
+
+
 def load_subscription_events(spark: SparkSession, source: Source) -> DataFrame:
     """The prepared event table: dated rows under canonical names.
 
