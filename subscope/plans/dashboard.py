@@ -10,6 +10,7 @@ table under one folder, and the job returns one row per table written.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,17 +21,20 @@ from subscope.operators import overview as O
 from subscope.operators import reports as R
 from subscope.plans.lifecycle import AS_OF
 from subscope.plans.sources import _merged_state_path, workspace
+from subscope.session import materialize
 from subscope.sources.events import canonical_columns
 from subscope.sources.snapshot import current_rows, read_state
 
 HORIZON = 30
+DEFAULT_CONCURRENT_WRITES = 4
 
 
 def dashboard_tables(events: DataFrame, with_trees: bool = True) -> dict[str, Callable[[], DataFrame]]:
     """Every dashboard table, by name, as a builder over the prepared event table."""
-    users = L.user_lifetimes(events, AS_OF)
-    delays = L.conversion_delays(events)
-    durations = L.subscription_durations(events, AS_OF)
+    # The per-user tables feed several outputs each; they are stored once.
+    users = materialize(L.user_lifetimes(events, AS_OF))
+    delays = materialize(L.conversion_delays(events))
+    durations = materialize(L.subscription_durations(events, AS_OF))
     rows = FC.forecast_input(events)
     tables: dict[str, Callable[[], DataFrame]] = {
         name: (lambda f=getattr(R, name): f(events)) for name in R.__all__
@@ -89,14 +93,24 @@ def dashboard_tables(events: DataFrame, with_trees: bool = True) -> dict[str, Ca
     return tables
 
 
-def write_dashboard(events: DataFrame, folder: str, with_trees: bool = True) -> list[tuple[str, str]]:
-    """Write every dashboard table under ``folder``; returns (name, path) pairs."""
-    written = []
-    for name, build in dashboard_tables(events, with_trees).items():
+def write_dashboard(events: DataFrame, folder: str, with_trees: bool = True,
+                    concurrent: int = DEFAULT_CONCURRENT_WRITES) -> list[tuple[str, str]]:
+    """Write every dashboard table under ``folder``; returns (name, path) pairs sorted by name.
+
+    The tables are independent, so ``concurrent`` of them are submitted at
+    once from driver threads; Spark schedules their tasks side by side.
+    """
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str]:
+        name, build = item
         path = f"{folder.rstrip('/')}/{name}"
         build().write.mode("overwrite").parquet(path)
-        written.append((name, path))
-    return written
+        return name, path
+
+    tables = dashboard_tables(events, with_trees)
+    with ThreadPoolExecutor(max_workers=max(1, concurrent)) as pool:
+        written = list(pool.map(write, tables.items()))
+    return sorted(written)
 
 
 def dashboard_snapshot_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
