@@ -104,38 +104,44 @@ def daily_type_counts(df: DataFrame, filters: dict | None = None) -> DataFrame:
     """Rows per day and raw type on a complete, zero-filled grid.
 
     Days run over the given date bounds, else from the first to the last event
-    date; types are those selected, else every non-NULL type seen.  The sparse
-    (day, type) counts are written once to the checkpoint folder; the grid
-    bounds, the type list and the fill all read that calendar-sized copy.
+    date of all rows (rows without a type included, though they count in no
+    cell); types are those selected, else every non-NULL type seen.  The
+    sparse (day, type) counts are written once to the checkpoint folder; the
+    grid bounds, the type list and the fill all read that calendar-sized copy.
     """
     filters = filters or {}
-    rows = _filtered(df, filters).where(F.col("event_type").isNotNull())
+    rows = _filtered(df, filters)
     sparse = materialize(rows.groupBy(F.to_date("event_ts").alias("day"), F.col("event_type").alias("type")).agg(
         F.count(F.lit(1)).alias("events")
     ))
     first = F.to_date(F.lit(str(filters["start"])[:10])) if filters.get("start") else sparse.select(F.min("day")).scalar()
     last = F.to_date(F.lit(str(filters["end"])[:10])) if filters.get("end") else sparse.select(F.max("day")).scalar()
-    grid = _grid_types(sparse, filters).select(
+    typed = sparse.where(F.col("type").isNotNull())
+    grid = _grid_types(typed, filters).select(
         F.explode(F.sequence(first, last)).alias("day"), "type"
     ).where(F.col("day").isNotNull())
-    return grid.join(sparse, ["day", "type"], "left").select(
+    return grid.join(typed, ["day", "type"], "left").select(
         "day", "type", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
     )
 
 
 def monthly_type_counts(df: DataFrame, filters: dict | None = None) -> DataFrame:
-    """Rows per month and raw type on a complete, zero-filled grid from the first to the last month."""
+    """Rows per month and raw type on a complete, zero-filled grid from the first to the last month.
+
+    The month range covers all rows, rows without a type included.
+    """
     filters = filters or {}
-    rows = _filtered(df, filters).where(F.col("event_type").isNotNull())
+    rows = _filtered(df, filters)
     sparse = materialize(rows.groupBy(
         F.trunc(F.to_date("event_ts"), "month").alias("first"), F.col("event_type").alias("type")
     ).agg(F.count(F.lit(1)).alias("events")))
     lo = sparse.select(F.min("first")).scalar()
     hi = sparse.select(F.max("first")).scalar()
-    grid = _grid_types(sparse, filters).select(
+    typed = sparse.where(F.col("type").isNotNull())
+    grid = _grid_types(typed, filters).select(
         F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("first"), "type"
     )
-    return grid.join(sparse, ["first", "type"], "left").select(
+    return grid.join(typed, ["first", "type"], "left").select(
         month_key("first").alias("month"), "type", F.coalesce("events", F.lit(0)).cast("bigint").alias("events")
     )
 

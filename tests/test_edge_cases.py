@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from rows import edge_records, source_frame
 from subscope.operators import lifecycle as L
@@ -154,3 +155,14 @@ def test_empty_input_keeps_schema_and_zero_summary(events):
     s = one(R.revenue_summary(empty))
     assert float(s["revenue"]) == 0 and s["span_days"] == 0 and s["best_day"] is None
     assert one(L.conversion_summary(L.conversion_delays(empty)))["users"] == 0
+
+
+def test_grids_span_rows_without_a_type(spark, events):
+    # Made-up event without a type, a month after every other event.
+    late = canonical_columns(source_frame(spark, [{"id": 99, "userID": 9, "dateUTC": "2024-05-20 10:00:00"}]))
+    both = events.unionByName(late)
+    days = O.daily_type_counts(both)
+    assert days.agg(F.max("day")).first()[0] == D(2024, 5, 20)
+    assert days.where(F.col("day") == D(2024, 5, 20)).agg(F.sum("events")).first()[0] == 0
+    months = {r.month for r in O.monthly_type_counts(both).collect()}
+    assert "2024-05" in months
