@@ -58,11 +58,14 @@ def full_refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, target)
 
 
-def _merged_state_path(spark: SparkSession, tables_dir: str) -> str:
-    """Refresh the snapshot, apply the whole change feed and store the merged state table."""
-    snapshot = workspace(spark, tables_dir, "snapshot")
+def merged_state_path(spark: SparkSession, tables_dir: str, purpose: str) -> str:
+    """Refresh a snapshot, apply the whole change feed and store the merged state table.
+
+    ``purpose`` names the job's own folders, so jobs never write each other's tables.
+    """
+    snapshot = workspace(spark, tables_dir, f"{purpose}/snapshot")
     refresh_snapshot(read_source_events(spark, table_path(tables_dir, EVENTS)), snapshot)
-    state_path = workspace(spark, tables_dir, "current")
+    state_path = workspace(spark, tables_dir, f"{purpose}/current")
     merged = merge_state(snapshot_state(read_snapshot(spark, snapshot)), raw_changes(spark, tables_dir))
     write_state(merged, state_path, staged=False, clustered=True)
     return state_path
@@ -70,7 +73,7 @@ def _merged_state_path(spark: SparkSession, tables_dir: str) -> str:
 
 def merge_event_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current source table: the snapshot with the change feed applied, as written."""
-    return current_rows(read_state(spark, _merged_state_path(spark, tables_dir)))
+    return current_rows(read_state(spark, merged_state_path(spark, tables_dir, "merge")))
 
 
 def current_monthly_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
