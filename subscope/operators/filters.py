@@ -23,9 +23,15 @@ def require_columns(df: DataFrame, required: Iterable[str]) -> None:
 
 
 def complete_rows(df: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Rows with a value in every required column; raises if a column is absent."""
+    """Rows with a value in every required column; raises if a column is absent.
+
+    Written as plain ``IS NOT NULL`` predicates so they reach the Parquet scan.
+    """
     require_columns(df, required)
-    return df.dropna(subset=list(required))
+    cond = F.lit(True)
+    for c in required:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
 def _midnight(bound: str | dt.date | dt.datetime) -> Column:
