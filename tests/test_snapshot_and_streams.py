@@ -1,10 +1,8 @@
 """Snapshot refresh, change-feed merges and the streaming jobs on small tables the tests build."""
 
+import datetime as dt
 import os
 import tempfile
-import uuid
-
-from pyspark.sql import functions as F
 
 from rows import source_frame
 from subscope.schema import CHANGE_SCHEMA, SOURCE_COLUMNS
@@ -43,18 +41,15 @@ def base(spark):
 
 
 def change(spark, rows):
-    data = []
-    for r in rows:
-        data.append(tuple(r.get(f.name) for f in CHANGE_SCHEMA.fields))
-    import datetime as dt
+    """A change-feed frame from dicts; absent fields are NULL, text times are parsed."""
 
-    def fix(v, f):
+    def value(f, v):
         if isinstance(v, str) and f.dataType.typeName() == "timestamp_ntz":
             return dt.datetime.fromisoformat(v)
         return v
 
-    return spark.createDataFrame([tuple(fix(v, f) for v, f in zip(r, CHANGE_SCHEMA.fields)) for r in data],
-                                 CHANGE_SCHEMA)
+    data = [tuple(value(f, r.get(f.name)) for f in CHANGE_SCHEMA.fields) for r in rows]
+    return spark.createDataFrame(data, CHANGE_SCHEMA)
 
 
 def ids(df):
