@@ -156,6 +156,16 @@ def cohort_retention_matrix(retention: DataFrame) -> DataFrame:
     )
 
 
+def retention_table(matrix: DataFrame) -> DataFrame:
+    """The cohort matrix as a wide table: one row per cohort, one column per month on book.
+
+    The month list is taken from the matrix first, which has one value per
+    observed month, so the pivot needs no extra pass to discover its columns.
+    """
+    months = sorted(r[0] for r in matrix.select("month_on_book").distinct().collect())
+    return matrix.groupBy("cohort").pivot("month_on_book", months).agg(F.first("retention_rate"))
+
+
 def equal_bins(values: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Counts per equal-width bin over [min, max] of ``col``; the last bin also holds the maximum.
 

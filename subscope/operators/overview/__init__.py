@@ -57,14 +57,21 @@ def filter_options(df: DataFrame, paid_only: bool = False) -> DataFrame:
     )
 
 
-def available_months(df: DataFrame) -> DataFrame:
-    """Months with events as ``yyyy-MM`` with long (``January 2023``) and short (``Jan 2023``) labels."""
+def available_months(df: DataFrame, newest_first: bool | None = None) -> DataFrame:
+    """Months with events as ``yyyy-MM`` with long (``January 2023``) and short (``Jan 2023``) labels.
+
+    ``newest_first`` orders the picker list (True newest first, False oldest
+    first); by default the rows are left unordered.
+    """
     months = df.select(F.trunc(F.to_date("event_ts"), "month").alias("first")).distinct()
-    return months.select(
+    out = months.select(
         month_key("first").alias("month"),
         F.date_format("first", "MMMM yyyy").alias("label"),
         F.date_format("first", "MMM yyyy").alias("short_label"),
     )
+    if newest_first is None:
+        return out
+    return out.orderBy(F.desc("month") if newest_first else F.asc("month"))
 
 
 def paid_flags(df: DataFrame) -> DataFrame:

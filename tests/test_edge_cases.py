@@ -166,3 +166,11 @@ def test_grids_span_rows_without_a_type(spark, events):
     assert days.where(F.col("day") == D(2024, 5, 20)).agg(F.sum("events")).first()[0] == 0
     months = {r.month for r in O.monthly_type_counts(both).collect()}
     assert "2024-05" in months
+
+
+def test_wide_retention_and_month_order(events):
+    users = L.user_lifetimes(events, AS_OF)
+    wide = L.retention_table(L.cohort_retention_matrix(L.cohort_retention(users)))
+    assert wide.columns == ["cohort", "0", "1", "3"]
+    assert [r.month for r in O.available_months(events, newest_first=True).collect()] == [
+        "2024-04", "2024-02", "2024-01"]
