@@ -174,3 +174,34 @@ def test_wide_retention_and_month_order(events):
     assert wide.columns == ["cohort", "0", "1", "3"]
     assert [r.month for r in O.available_months(events, newest_first=True).collect()] == [
         "2024-04", "2024-02", "2024-01"]
+
+
+def test_filter_options_paid_only(events):
+    types = {r.value: r.label for r in O.filter_options(events, paid_only=True).collect() if r.dimension == "type"}
+    assert types == {"new": "New", "New": "New", "renewed": "Renewed", "upgraded": "Upgraded"}
+    countries = {r.value for r in O.filter_options(events).collect() if r.dimension == "country"}
+    assert countries == {"DE", "FR", "NL"}
+
+
+def test_day_grid_runs_over_given_bounds(events):
+    grid = O.daily_type_counts(events, {"start": "2024-01-01", "end": "2024-01-10", "types": ["new", "trial"]})
+    rows = grid.collect()
+    assert {r.type for r in rows} == {"new", "trial"}
+    assert len(rows) == 20 and min(r.day for r in rows) == D(2024, 1, 1) and max(r.day for r in rows) == D(2024, 1, 10)
+    assert sum(r.events for r in rows) == 2
+
+
+def test_settled_summary_with_type_selection_and_filters(events):
+    s = one(O.settled_summary(events, {"countries": ["DE"]}, types=["NEW", "renewed"]))
+    assert (s["settled_events"], float(s["revenue"]), s["new"], s["renewed"], s["upgraded"]) == (2, 100.0, 2, 0, 0)
+
+
+def test_coerce_types_defaults_and_text(spark):
+    from subscope.sources.events import coerce_types
+
+    # Made-up text row with an offset timestamp and a comma amount.
+    df = spark.createDataFrame([("1", "2024-01-03T12:00:00+02:00", "49,00")],
+                               "event_id string, event_ts string, amount string")
+    r = one(coerce_types(df))
+    assert r["event_ts"] == dt.datetime(2024, 1, 3, 10) and r["amount"] is None
+    assert r["event_type"] == "Unknown" and r["package"] == "Unknown" and float(r["list_price"]) == 0
