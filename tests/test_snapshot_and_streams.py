@@ -149,3 +149,25 @@ def test_daily_streams_with_late_rows_and_restart(spark):
     assert got_revenue == {"2024-01-01": 8.25}
     got_volume = {r.day.isoformat(): r.events for r in read_daily_table(spark, volume).collect()}
     assert got_volume == {"2024-01-01": 2, "2024-01-02": 2}
+
+
+def test_replicate_table_copies_dated_rows_and_is_repeatable(spark, data_root):
+    from subscope.sources.snapshot import replicate_table
+
+    source = os.path.join(data_root, "sf0.001", "subscription_events.parquet")
+    target = fresh("replica")
+    assert replicate_table(spark, source, target)
+    first = read_snapshot(spark, target)
+    dated = spark.read.parquet(source).where("dateUTC IS NOT NULL")
+    assert first.count() == dated.count() and first.columns == SOURCE_COLUMNS
+    assert replicate_table(spark, source, target)
+    assert read_snapshot(spark, target).exceptAll(dated.select(*SOURCE_COLUMNS)).count() == 0
+
+
+def test_command_line_writes_a_job_result(spark, data_root):
+    from subscope.__main__ import main
+
+    out = fresh("cli-out")
+    main(["monthly_revenue_report", os.path.join(data_root, "sf0.001"), "--out", out])
+    written = spark.read.parquet(out)
+    assert written.count() > 0 and written.columns[0] == "month"
