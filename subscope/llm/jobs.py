@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from subscope.llm.language_id import identify_language, train_on
 from subscope.llm.mixture import mix_sources
+from subscope.llm.shingle_join import link_similar
 from subscope.llm.token_counts import count_tokens
 from subscope.llm.url_filter import UrlRule, judge_urls
 
@@ -52,3 +53,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     network = train_on(documents, ~held_out)
     return identify_language(documents.select("doc_id", held_out.alias("held_out"), "text"), network).drop("text")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles are at least 90% alike."""
+    return link_similar(_table(spark, tables_dir, "documents"), length=3, percent=90)
