@@ -39,12 +39,13 @@ def split_large_groups(rows: DataFrame, id: str, members: str, most: int) -> Dat
     """Add ``part``, so that no group of rows that share it is much larger than ``2 * most``.
 
     A group with more than ``most`` rows, by its column ``members``, is dealt into blocks, and every two blocks
-    meet in a part of their own.  Any two rows of a group so still share a part.
+    meet in a part of their own.  Any two rows of a group so still share a part.  ``block`` is the row's
+    block, and ``alone`` says that a part holds one block only.
     """
     blocks = F.ceil(F.col(members) / most)
-    own = F.pmod(F.xxhash64(F.col(id)), blocks)
-    part = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-    return rows.withColumn("part", F.explode(F.when(blocks > 1, part).otherwise(F.array(F.lit(0).cast("long")))))
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(F.col(id)), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    part = F.least("block", "other") * blocks + F.greatest("block", "other")
+    return dealt.withColumn("part", part).withColumn("alone", F.col("block") == F.col("other")).drop("other")
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:

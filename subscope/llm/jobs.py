@@ -16,6 +16,7 @@ from subscope.llm.mixture import mix_sources
 from subscope.llm.shingle_join import link_similar
 from subscope.llm.token_counts import count_tokens
 from subscope.llm.url_filter import UrlRule, judge_urls
+from subscope.llm.vector_join import link_vectors
 
 URL_RULES = [
     UrlRule("allow", "org/"),
@@ -58,3 +59,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose sets of three-word shingles are at least 90% alike."""
     return link_similar(_table(spark, tables_dir, "documents"), length=3, percent=90)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link all embeddings of one label whose cosine is 0.93 or more."""
+    return link_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.93)
