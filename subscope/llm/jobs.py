@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscope.llm.benchmark_leaks import find_leaks
 from subscope.llm.language_id import identify_language, train_on
 from subscope.llm.mixture import mix_sources
+from subscope.llm.repeated_spans import remove_repeats
 from subscope.llm.shingle_join import link_similar
 from subscope.llm.token_counts import count_tokens
 from subscope.llm.url_filter import UrlRule, judge_urls
@@ -64,3 +66,15 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link all embeddings of one label whose cosine is 0.93 or more."""
     return link_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.93)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut passages of 35 words or more that occur twice, and report what is left of every document."""
+    cut = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the documents that hold a benchmark item, with the item and its place."""
+    return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
