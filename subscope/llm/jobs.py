@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscope.llm.backoff_scores import score_documents
 from subscope.llm.benchmark_leaks import find_leaks
 from subscope.llm.language_id import identify_language, train_on
 from subscope.llm.mixture import mix_sources
@@ -78,3 +79,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the documents that hold a benchmark item, with the item and its place."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a bigram model of all others."""
+    return score_documents(_table(spark, tables_dir, "documents"))
