@@ -17,9 +17,11 @@ from subscope.llm.language_id import identify_language, train_on
 from subscope.llm.mixture import mix_sources
 from subscope.llm.repeated_spans import remove_repeats
 from subscope.llm.shingle_join import link_similar
+from subscope.llm.storage import new_folder
 from subscope.llm.token_counts import count_tokens
 from subscope.llm.url_filter import UrlRule, judge_urls
 from subscope.llm.vector_join import link_vectors
+from subscope.llm.web_archive import find_captures, read_captures, url_key, write_archives, write_index
 
 URL_RULES = [
     UrlRule("allow", "org/"),
@@ -84,3 +86,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a bigram model of all others."""
     return score_documents(_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives in the shared folder, look up every URL in their index and read the records back."""
+    pages = _table(spark, tables_dir, "pages")
+    folder = new_folder(spark, "web-archive")
+    index = write_index(write_archives(pages, folder), folder)
+    captures = find_captures(pages.select(url_key("url").alias("key")), index, folder)
+    return read_captures(captures, folder).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
