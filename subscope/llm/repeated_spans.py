@@ -8,8 +8,8 @@ corpus by itself.  A bounded number of them forms the reference: a suffix
 automaton over words, which every task holds.  Documents run through it, and each
 stretch that it matches over at least ``length`` words goes.
 
-All other windows are compared exactly.  Each is filed under the rarest-hashed
-run of ANCHOR words in it, so equal windows meet, and neighbouring windows travel
+All other windows are compared exactly.  Each is filed under the run
+of ANCHOR words in it with the smallest hash, so equal windows meet, and neighbouring windows travel
 together in one row.
 """
 
@@ -26,13 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from subscope.llm.grouping import whole_groups
+from subscope.llm.storage import stored
 from subscope.llm.words import Words, mix, run_hashes, slices, words_of
 
 ANCHOR = 12
 FREQUENT = 8
 REFERENCE_WORDS = 1 << 16
 FREQUENT_ANCHORS = 1 << 17
-HASH_BYTES = 6
+HASH_BYTES = 5
+SLICE_BYTES = 4 << 20
 
 
 class SuffixAutomaton:
@@ -168,7 +170,7 @@ def _reference(documents: DataFrame, text: str, length: int) -> Reference:
     What doesn't fit the bounds is left to the exact comparison.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE_BYTES):
             windows = Windows(words_of(batch.column(text)), length)
             _, place, counts = np.unique(windows.hashes, return_inverse=True, return_counts=True)
             times = np.zeros(len(windows.words.hashes), dtype=np.int64)
@@ -187,6 +189,7 @@ def _reference(documents: DataFrame, text: str, length: int) -> Reference:
             ], names=["key", "times", "words"])
 
     found = documents.select(text).mapInArrow(run, "key bigint, times bigint, words binary").groupBy("key", F.col("words").isNull().alias("anchor")).agg(F.sum("times").alias("times"), F.first("words").alias("words"))
+    found = stored(found, "frequent-passages")
     size = F.octet_length("words") / 8
     ranked = found.where(~F.col("anchor") & (size <= REFERENCE_WORDS)).orderBy(F.desc("times"), "key").limit(REFERENCE_WORDS // length).toArrow()
     passages, room = [], REFERENCE_WORDS
@@ -205,7 +208,7 @@ def _window_rows(documents: DataFrame, text: str, length: int, reference: Refere
     Windows under a frequent anchor are filed one by one under their own hash instead.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE_BYTES):
             windows = Windows(words_of(batch.column(text)), length)
             left = ~windows.in_reference(reference)
             starts, hashes, places = windows.starts[left], windows.hashes[left], windows.anchors()[left]
@@ -269,7 +272,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", length: int = 35) -
     marks = found.groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("mask").alias("masks"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             words = words_of(batch.column("text"))
             windows = Windows(words, length)
             starts = [windows.starts[windows.in_reference(reference)]]
