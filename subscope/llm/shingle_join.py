@@ -23,7 +23,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.llm.grouping import components, reach, split_large_groups, whole_groups
@@ -33,6 +33,7 @@ from subscope.llm.words import mix, run_hashes, slices, words_of
 LARGEST_SMALL = 38
 COMMON_SHINGLES = 1 << 18
 GROUP_SETS = 4000
+LISTED_SETS = 1 << 20
 
 
 class Similarity:
@@ -123,11 +124,17 @@ def _common_shingles(documents: DataFrame, text: str, length: int) -> tuple[np.n
 
 
 def _list_entries(documents: DataFrame, text: str, length: int, similar: Similarity, smallest: int, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """key, width and set_id: each set under its rarest shingles, apart by the width of the patterns to compare."""
+    """key, width and set_id: each set under its rarest shingles, apart by the width of the patterns to compare.
+
+    Only lists with two sets or more are returned.  A task lists equal sets once, so copies don't fill a list.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, counts = common
+        listed: set[int] = set()
         for batch in slices(batches, text):
-            sets = [s for s in shingle_sets(batch.column(text), length) if len(s) >= smallest]
+            fresh = {_set_id(s): s for s in shingle_sets(batch.column(text), length) if len(s) >= smallest}
+            sets = [s for name, s in fresh.items() if name not in listed]
+            listed = fresh.keys() | (listed if len(listed) < LISTED_SETS else set())
             if not sets:
                 continue
             every = np.concatenate(sets)
@@ -145,7 +152,10 @@ def _list_entries(documents: DataFrame, text: str, length: int, similar: Similar
                     ids.append(np.full(len(rare), _set_id(s)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(widths)), pa.array(np.concatenate(ids))], names=["key", "width", "set_id"])
 
-    return documents.select(text).mapInArrow(run, "key bigint, width int, set_id bigint").distinct()
+    entries = documents.select(text).mapInArrow(run, "key bigint, width int, set_id bigint")
+    one_list = Window.partitionBy("key", "width")
+    bounds = entries.withColumn("low", F.min("set_id").over(one_list)).withColumn("high", F.max("set_id").over(one_list))
+    return stored(bounds.where("low <> high").select("key", "width", "set_id").distinct(), "shared-lists")
 
 
 def _close_sets(entries: DataFrame, similar: Similarity) -> DataFrame:
@@ -265,8 +275,8 @@ def link_similar(documents: DataFrame, id: str = "doc_id", text: str = "text", l
     common = _common_shingles(documents, text, length)
     smallest = int(similar.least_partner(small + 1))
     entries = _list_entries(documents, text, length, similar, smallest, common)
-    shared = entries.groupBy("key", "width").count().where("count > 1")
-    listed = split_large_groups(entries.join(shared, ["key", "width"]).join(sets, "set_id"), "id", "count", GROUP_SETS)
+    members = entries.groupBy("key", "width").count()
+    listed = split_large_groups(entries.join(members, ["key", "width"]).join(sets, "set_id"), "id", "count", GROUP_SETS)
     families = components(_close_sets(listed, similar)).withColumnRenamed("component", "family")
     families = stored(families.union(families.select("family", "family").distinct()), "set-families")
     sizes = families.groupBy("family").count()
