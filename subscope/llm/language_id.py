@@ -149,10 +149,13 @@ def train_on(documents: DataFrame, usable: Column, id: str = "doc_id", text: str
     The documents are those with the lowest hash of their id, so reruns pick the same.
     Returns None when no document is labelled.
     """
-    draw = F.xxhash64(F.col(id), F.lit(3))
+    labelled = documents.where(usable & F.col(lang).isNotNull())
+    # Only a share that is a little too large is ordered, so no more than that reaches the driver.
+    share = min(1.0, 1.5 * sample / max(1, labelled.count()) + 1e-9)
+    draw = F.pmod(F.xxhash64(F.col(id), F.lit(3)), F.lit(1 << 40))
     start = F.pmod(draw, F.greatest(F.length(text) - excerpt, F.lit(1))).cast("int") + 1
     rows = (
-        documents.where(usable & F.col(lang).isNotNull() & F.rlike(text, F.lit(r"\p{L}")))
+        labelled.where((draw <= int(share * (1 << 40))) & F.rlike(text, F.lit(r"\p{L}")))
         .select(draw.alias("draw"), F.substring(F.col(text), start, F.lit(excerpt)).alias("text"), F.col(lang).alias("lang"))
         .orderBy("draw", "text", "lang").limit(sample).collect()
     )
