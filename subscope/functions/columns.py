@@ -51,12 +51,17 @@ def normalized_type(event_type: Column | str = "event_type", aliases: dict[str,
 
 def span_days(first_ts: Column | str, last_ts: Column | str) -> Column:
     """Whole 24-hour periods from ``first_ts`` to ``last_ts``, plus one."""
-    return F.timestamp_diff("DAY", _col(first_ts), _col(last_ts)) + F.lit(1)
+    return F.extract(F.lit("DAY"), _col(last_ts) - _col(first_ts)).cast("long") + F.lit(1)
 
 
 def fractional_days(start: Column | str, end: Column | str) -> Column:
     """Days from ``start`` to ``end`` with fractions to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(MICROS_PER_DAY)
+    # Subtracting times without zone doesn't depend on the session's zone.
+    apart = _col(end) - _col(start)
+    hours = F.extract(F.lit("DAY"), apart).cast("long") * 24 + F.extract(F.lit("HOUR"), apart)
+    minutes = hours * 60 + F.extract(F.lit("MINUTE"), apart)
+    micros = minutes * 60_000_000 + (F.extract(F.lit("SECOND"), apart) * 1_000_000).cast("long")
+    return micros / F.lit(MICROS_PER_DAY)
 
 
 def month_key(day: Column | str) -> Column:

@@ -4,13 +4,12 @@ Spark's exact ``percentile`` keeps one counter per distinct value of the group
 in a single aggregation buffer, which is fine for prices but not for a
 duration per user over very many users.  This computes the same values
 (linear interpolation between the order statistics at ranks ``floor`` and
-``ceil`` of ``q * (n - 1)``) in two aggregate passes:
+``ceil`` of ``q * (n - 1)``) in a few aggregate passes:
 
-1. a fixed-size ``percentile_approx`` sketch, whose rank error is at most
-   ``n / accuracy``, brackets each target rank between two observed values;
-2. one pass counts the values below each bracket and gathers only the values
-   inside it (about ``6 n / accuracy`` of them, or all values when there are
-   no more than ``accuracy``), from which the exact order statistics are picked.
+1. a count and a fixed-size ``percentile_approx`` sketch, whose rank error is at
+   most ``n / accuracy``, bracket each target rank between two observed values;
+2. one pass counts the values below each bracket and how often each value inside
+   it occurs, so tied values take one entry however many there are.
 
 If a bracket ever missed its rank the query fails loudly rather than return
 a wrong value.
@@ -18,6 +17,7 @@ a wrong value.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -29,45 +29,45 @@ DEFAULT_ACCURACY = 100_000
 def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row: ``n`` and ``q0, q1, ...`` the exact interpolated quantiles of ``col`` (NULL when empty).
 
-    ``values`` should be a stored or cheap table: it is read twice.
+    ``values`` should be a stored or cheap table: it is read three times.
     """
-    from subscope.session import materialize
-
     v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    eps = 3.0 / accuracy
+    n = v.count()
+    # Two ranks more than the sketch can be wrong by.
+    eps = 3.0 / accuracy + 2.0 / max(n, 1)
     probes = [max(0.0, q - eps) for q in qs] + [min(1.0, q + eps) for q in qs]
-    sketch = materialize(v.agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-        F.percentile_approx("v", probes, accuracy).alias("b"),
-    ))
-    s = sketch.select(F.struct("n", "lo", "hi", "b")).scalar()
-    n, bounds = s.getField("n"), s.getField("b")
-    # Up to ``accuracy`` values the whole range is gathered (a bounded amount);
-    # beyond it the probes sit at least two ranks outside each target rank.
-    small = n <= F.lit(accuracy)
-    gathered = []
-    for i, _ in enumerate(qs):
-        lo = F.when(small, s.getField("lo")).otherwise(bounds[i])
-        hi = F.when(small, s.getField("hi")).otherwise(bounds[len(qs) + i])
-        gathered += [
-            F.count_if(F.col("v") < lo).alias(f"below{i}"),
-            F.sort_array(F.collect_list(F.when(F.col("v").between(lo, hi), F.col("v")))).alias(f"cand{i}"),
-        ]
-    parts = v.agg(*gathered)
+    bounds = v.agg(F.percentile_approx("v", probes, accuracy)).first()[0] or [0.0] * len(probes)
+    brackets = list(zip(bounds[:len(qs)], bounds[len(qs):]))
+    inside = F.lit(False)
+    for lo, hi in brackets:
+        inside = inside | F.col("v").between(lo, hi)
+    counted = v.groupBy(F.when(inside, F.col("v")).alias("v")).agg(
+        F.count(F.lit(1)).alias("times"),
+        *[F.count_if(F.col("v") < lo).alias(f"below{i}") for i, (lo, _) in enumerate(brackets)],
+    )
+    parts = counted.agg(*[
+        part for i, (lo, hi) in enumerate(brackets) for part in (
+            F.sum(f"below{i}").alias(f"below{i}"),
+            F.sort_array(F.collect_list(F.when(F.col("v").between(lo, hi), F.struct("v", "times")))).alias(f"cand{i}"),
+        )
+    ])
+
+    def at(rank: int, i: int) -> Column:
+        """The value with ``rank`` values before it in sorted order."""
+        start = F.struct(F.col(f"below{i}").alias("seen"), F.lit(None).cast("double").alias("v"))
+        found = F.aggregate(F.col(f"cand{i}"), start, lambda acc, x: F.struct(
+            (acc["seen"] + x["times"]).alias("seen"),
+            F.when((acc["seen"] <= rank) & (rank < acc["seen"] + x["times"]), x["v"]).otherwise(acc["v"]).alias("v"),
+        ))["v"]
+        return F.coalesce(found, F.raise_error(F.lit("quantile bracket missed its rank")).cast("double"))
+
     out = []
     for i, q in enumerate(qs):
-        pos = (n - 1).cast("double") * F.lit(float(q))
-        f, c = F.floor(pos), F.ceil(pos)
-        cand, below = F.col(f"cand{i}"), F.col(f"below{i}")
-        at_f = F.element_at(cand, (f - below + 1).cast("int"))
-        at_c = F.element_at(cand, (c - below + 1).cast("int"))
-        inside = (f - below >= 0) & (c - below < F.size(cand))
-        value = F.when(f == c, at_f).otherwise((c - pos) * at_f + (pos - f) * at_c)
-        checked = F.when(n == 0, F.lit(None).cast("double")).when(inside, value).otherwise(
-            F.raise_error(F.lit("quantile bracket missed its rank")).cast("double")
-        )
-        out.append(checked.alias(f"q{i}"))
-    return parts.select(n.alias("n"), *out)
+        pos = max(n - 1, 0) * float(q)
+        f, c = math.floor(pos), math.ceil(pos)
+        value = at(f, i) if f == c else (c - pos) * at(f, i) + (pos - f) * at(c, i)
+        out.append((value if n else F.lit(None).cast("double")).alias(f"q{i}"))
+    return parts.select(F.lit(n).cast("long").alias("n"), *out)
 
 
 def exact_quantile_columns(values: DataFrame, col: str, qs: Sequence[float]) -> list[Column]:

@@ -33,10 +33,12 @@ def forecast_input(
 
     Adds ``day`` (calendar date of ``time_col``), ``value`` (``value_col`` as a
     double, NULL as 0) and ``type`` (trimmed, lower-cased, optionally aliased).
-    When the table has no ``time_col`` the event time is the axis.
+    When the table has no ``time_col`` the event time is the axis, and when it has no
+    ``value_col`` the list price is the value.
     """
     axis = time_col if time_col in df.columns else "event_ts"
-    value = F.col(value_col).cast("double") if value_col in df.columns else F.lit(0.0)
+    source = value_col if value_col in df.columns else "list_price"
+    value = F.col(source).cast("double") if source in df.columns else F.lit(0.0)
     rows = df.where(F.col("event_ts").isNotNull() & F.col(axis).isNotNull())
     return rows.select(
         *[c for c in df.columns if c not in ("day", "value", "type")],

@@ -31,7 +31,7 @@ ACTIVE, CANCELLED_STATUS = "Active", "Cancelled"
 
 def _as_of(as_of: str | dt.datetime | None) -> Column:
     if as_of is None:
-        return F.localtimestamp()
+        return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 

@@ -71,6 +71,10 @@ def dashboard_tables(events: DataFrame, with_trees: bool = True) -> dict[str, Ca
         "duration_summary": lambda: L.duration_summary(durations),
         "duration_histogram": lambda: L.duration_histogram(durations),
         "longest_subscriptions": lambda: L.longest_subscriptions(durations),
+        "approx_cancelled_duration_quantiles": lambda: L.approx_cancelled_duration_quantiles(users),
+        "approx_conversion_delay_quantiles": lambda: L.approx_quartiles(delays, "delay_days"),
+        "approx_duration_quantiles": lambda: L.approx_quartiles(durations, "duration_days"),
+        "paid_amount_outlier_bounds": lambda: FC.paid_amount_outlier_bounds(rows),
         "revenue_history": lambda: FC.revenue_history(rows),
         "weekly_trend_forecast": lambda: FC.weekly_trend_revenue_forecast(rows, HORIZON),
         "seasonal_revenue_forecast": lambda: FC.seasonal_revenue_forecast(rows, HORIZON),
@@ -79,6 +83,7 @@ def dashboard_tables(events: DataFrame, with_trees: bool = True) -> dict[str, Ca
         "volume_forecast": lambda: FC.volume_forecast(events, HORIZON),
         "churn_history": lambda: FC.churn_history(events),
         "churn_forecast": lambda: FC.churn_forecast(events, HORIZON),
+        "churn_forecast_summary": lambda: FC.churn_forecast_summary(FC.churn_forecast(events, HORIZON)),
         "revenue_features": lambda: FC.tree_revenue_features(events, HORIZON),
     })
     tables["forecast_totals"] = lambda: FC.forecast_totals(FC.weekly_trend_revenue_forecast(rows, HORIZON))

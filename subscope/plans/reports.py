@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subscope.operators import reports as R
-from subscope.plans.tables import events
+from subscope.plans.tables import stored_events as events
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

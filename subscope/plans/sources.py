@@ -32,9 +32,11 @@ from subscope.sources.snapshot import (
 
 
 def workspace(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """A stable folder for ``name`` derived from ``tables_dir`` under the shared folder."""
+    """A stable folder for ``name`` derived from ``tables_dir``, the same in every session that names the same shared folder."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{shared_dir(spark)}/subscope/{tag}/{name}"
+    # Spark adds a new folder for each session to the one that it was given.
+    lasting = shared_dir(spark).rpartition("/")[0]
+    return f"{lasting}/subscope/{tag}/{name}"
 
 
 def load_subscription_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,15 +61,14 @@ def full_refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merged_state_path(spark: SparkSession, tables_dir: str, purpose: str) -> str:
-    """Refresh a snapshot, apply the whole change feed and store the merged state table.
+    """Apply the whole change feed to the dated source rows and store the merged state table.
 
     ``purpose`` names the job's own folders, so jobs never write each other's tables.
     """
-    snapshot = workspace(spark, tables_dir, f"{purpose}/snapshot")
-    refresh_snapshot(read_source_events(spark, table_path(tables_dir, EVENTS)), snapshot)
+    source = dated_rows(read_source_events(spark, table_path(tables_dir, EVENTS)))
     state_path = workspace(spark, tables_dir, f"{purpose}/current")
-    merged = merge_state(snapshot_state(read_snapshot(spark, snapshot)), raw_changes(spark, tables_dir))
-    write_state(merged, state_path, staged=False, clustered=True)
+    merged = merge_state(snapshot_state(source), raw_changes(spark, tables_dir))
+    write_state(merged, state_path, staged=False)
     return state_path
 
 

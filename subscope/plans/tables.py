@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscope.schema import CHANGE_SCHEMA, EXPORT_SCHEMA
+from subscope.schema import CANONICAL_NAMES, CHANGE_SCHEMA, EXPORT_SCHEMA, SOURCE_COLUMNS
 from subscope.sources.events import load_subscription_events
 
 EVENTS = "subscription_events"
@@ -21,6 +21,15 @@ def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_subscription_events(spark, table_path(tables_dir, EVENTS))
 
 
+def stored_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared event table with only those columns that the file holds.
+
+    A report that needs another one can then refuse to run instead of counting NULLs.
+    """
+    held = spark.read.parquet(table_path(tables_dir, EVENTS)).columns
+    return events(spark, tables_dir).drop(*(CANONICAL_NAMES.get(c, c) for c in SOURCE_COLUMNS if c not in held))
+
+
 def raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).parquet(table_path(tables_dir, EXPORTS))
 

@@ -15,11 +15,11 @@ from subscope.schema import CANONICAL_COLUMNS, SOURCE_SCHEMA
 from subscope.sources.events import canonical_columns
 
 # Accepted timestamp text: date, a blank or 'T', time to the second, then nothing, 'Z' or an offset.
-TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
+TIMESTAMP_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z"
 # Accepted amount text: a plain number with '.' and at most two decimals.
-AMOUNT_PATTERN = r"^-?\d+(\.\d{1,2})?$"
+AMOUNT_PATTERN = r"^-?\d+(\.\d{1,2})?\z"
 # Accepted integer text.
-INTEGER_PATTERN = r"^-?\d+$"
+INTEGER_PATTERN = r"^-?\d+\z"
 
 
 def parse_timestamp(text: Column) -> Column:

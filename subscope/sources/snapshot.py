@@ -42,12 +42,14 @@ def replace_table(df: DataFrame, target: str, keep_when_empty: bool = True) -> b
     """Replace the Parquet table at ``target`` with ``df``; returns whether it was replaced.
 
     ``df`` is written completely to a staging folder first.  With
-    ``keep_when_empty`` an empty result leaves the old table as it was.
+    ``keep_when_empty`` an empty result leaves the old table as it was; where there is none,
+    an empty table is written.
     """
     spark = df.sparkSession
     staging, staged = _stage(df, target)
     try:
-        if keep_when_empty and staged.isEmpty():
+        fs, old = _hadoop_fs(spark, target)
+        if keep_when_empty and staged.isEmpty() and fs.exists(old):
             return False
         staged.write.mode("overwrite").parquet(target)
         return True
@@ -58,23 +60,27 @@ def replace_table(df: DataFrame, target: str, keep_when_empty: bool = True) -> b
 def refresh_snapshot(source_rows: DataFrame, target: str) -> bool:
     """Full refresh: the dated source rows, all 31 columns unchanged, replace the snapshot at ``target``.
 
-    Returns False, leaving the target untouched, when no source row survives.
+    Returns False, leaving an existing snapshot untouched, when no source row survives.
     """
     return replace_table(dated_rows(source_rows).select(*SOURCE_COLUMNS), target)
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> bool:
     """Full refresh of a database table: truncate and insert in batches of 1,000 rows.
 
     The data is staged by the caller (``replace_table`` semantics) so the
-    source is read completely before the table is truncated.
+    source is read completely before the table is truncated.  Without any row
+    the table stays as it was, and the result is False.
     """
+    if df.isEmpty():
+        return False
     (
         df.write.mode("overwrite")
         .option("truncate", "true")
         .option("batchsize", str(JDBC_BATCH_ROWS))
         .jdbc(url, table, properties=properties or {})
     )
+    return True
 
 
 def replicate_table(spark: SparkSession, source: Source, target: str) -> bool:
@@ -146,10 +152,9 @@ def merge_state(state: DataFrame, changes: DataFrame, buckets: int = STATE_BUCKE
         F.col(f"{VERSION}.modified").alias("_modified"),
         F.col(f"{VERSION}.extracted").alias("_extracted"),
     )
-    # Shuffled once, by bucket: the per-id reduction and the bucket-partitioned
-    # write both run on that partitioning.  A bucket is a function of the id, so
-    # grouping by (bucket, id) is grouping by id.
-    winners = both.repartition(BUCKET).groupBy(BUCKET, "id").agg(
+    # A bucket is a function of the id, so grouping by (bucket, id) is grouping by id,
+    # over as many tasks as the session has shuffle partitions.
+    winners = both.groupBy(BUCKET, "id").agg(
         F.max(F.struct(order.alias("_o"), *[F.col(c) for c in payload])).alias("w")
     )
     return winners.select(BUCKET, "id", *[F.col(f"w.{c}").alias(c) for c in payload]).select(
@@ -172,23 +177,23 @@ def merge_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return current_rows(merge_state(snapshot_state(snapshot), changes))
 
 
-def write_state(state: DataFrame, target: str, staged: bool = True, clustered: bool = False) -> None:
+def write_state(state: DataFrame, target: str, staged: bool = True) -> None:
     """Replace the whole state table at ``target``, partitioned by bucket.
 
-    Unless ``clustered`` (the output of :func:`merge_state` already is), rows
-    are shuffled by bucket first so each bucket folder is written by one task.
+    Rows are shuffled by bucket first, so a bucket folder has few files; a large
+    bucket is split over several tasks.
     With ``staged`` the new state is written completely to a staging folder
     before the target is touched, which is required when ``state`` is read from
     ``target`` itself.
     """
     spark = state.sparkSession
-    by_bucket = state if clustered else state.repartition(BUCKET)
+    by_bucket = state.hint("rebalance", BUCKET)
     if not staged:
         by_bucket.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
         return
     staging, copy = _stage(by_bucket, target)
     try:
-        copy.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        copy.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
     finally:
         _remove_own_folder(spark, staging)
 
