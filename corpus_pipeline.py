@@ -37,9 +37,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies (five-word shingles, similarity 0.8), keep the document with the smallest id."""
-    copies = link_similar(docs, length=5, percent=80).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies (five-word shingles, similarity 0.8), keep the document with the smallest id.
+
+    Rows that repeat both id and text are copies too: one of them stays.
+    """
+    linked = link_similar(docs, length=5, percent=80).groupBy("doc_id").agg(F.count("*").alias("times"), F.min("component_id").alias("component_id"))
+    linked = stored(linked.where("times > 1 or component_id <> doc_id"), "copies")
+    repeated = linked.where("component_id = doc_id").select("doc_id")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(linked.select("doc_id"), "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
