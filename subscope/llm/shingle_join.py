@@ -251,7 +251,7 @@ def _small_similar_sets(documents: DataFrame, id: str, text: str, length: int, s
             keys = np.array([r[0] for r in rows], dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(keys), *(pa.array([r[k] for r in rows], kind) for k, kind in ((1, pa.int32()), (2, pa.bool_()), (3, pa.bool_()), (4, pa.int64())))], names=["subset", "sizes", "low", "high", "id"])
 
-    rows = documents.select(id, text).mapInArrow(run, "subset bigint, sizes int, low boolean, high boolean, id bigint")
+    rows = stored(documents.select(id, text).mapInArrow(run, "subset bigint, sizes int, low boolean, high boolean, id bigint"), "subsets")
     # All larger sets are linked to the first smaller one, and all smaller ones to the first larger one.
     firsts = rows.groupBy("subset", "sizes").agg(F.min(F.when(F.col("low"), F.col("id"))).alias("first_low"), F.min(F.when(F.col("high"), F.col("id"))).alias("first_high")).where("first_low is not null and first_high is not null")
     meet = rows.join(firsts, ["subset", "sizes"])
