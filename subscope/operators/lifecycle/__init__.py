@@ -116,6 +116,20 @@ def user_status_counts(users: DataFrame) -> DataFrame:
     )
 
 
+def lifetime_survival_curve(users: DataFrame) -> DataFrame:
+    """Share of users still subscribed after each whole number of days (Kaplan-Meier).
+
+    Active users count as at risk only for as long as they were seen.  Users are reduced to one row
+    per day before the running values are taken.
+    """
+    days = users.groupBy(F.floor("duration_days").cast("int").alias("day")).agg(
+        F.count("*").alias("ended"), F.count_if(F.col("status") == CANCELLED_STATUS).alias("cancelled")
+    )
+    at_risk = days.withColumn("at_risk", F.sum("ended").over(Window.orderBy(F.desc("day")))).where("cancelled > 0")
+    survived = F.lit(1.0) - F.col("cancelled") / F.col("at_risk")
+    return at_risk.select("day", "at_risk", "cancelled", (F.product(survived).over(Window.orderBy("day")) * 100).alias("survival_percent"))
+
+
 def _months_on_book() -> Column:
     return (F.year("cancel_ts") - F.year("start_ts")) * 12 + (F.month("cancel_ts") - F.month("start_ts"))
 
@@ -127,14 +141,13 @@ def cohort_retention(users: DataFrame) -> DataFrame:
     when a cancellation precedes the start.
     """
     cohorts = users.withColumn("cohort", month_key(F.to_date("start_ts")))
-    sizes = cohorts.groupBy("cohort").agg(F.count("user_id").alias("cohort_size"))
-    cancelled = (
-        cohorts.where(F.col("status") == CANCELLED_STATUS)
-        .groupBy("cohort", _months_on_book().cast("int").alias("month_on_book"))
-        .agg(F.count("user_id").alias("cancelled"))
+    gone = F.col("status") == CANCELLED_STATUS
+    counts = cohorts.groupBy("cohort", gone.alias("gone"), F.when(gone, _months_on_book()).cast("int").alias("month_on_book")).agg(
+        F.count("user_id").alias("cancelled")
     )
+    sized = counts.withColumn("cohort_size", F.sum("cancelled").over(Window.partitionBy("cohort")))
     running = Window.partitionBy("cohort").orderBy("month_on_book").rowsBetween(Window.unboundedPreceding, 0)
-    joined = cancelled.join(sizes, "cohort", "left").withColumn("running_cancelled", F.sum("cancelled").over(running))
+    joined = sized.where("gone").withColumn("running_cancelled", F.sum("cancelled").over(running))
     return joined.select(
         "cohort", "month_on_book", "cancelled", "cohort_size", "running_cancelled",
         (F.lit(100.0) - F.try_divide(F.col("running_cancelled") * F.lit(100.0), F.col("cohort_size"))).alias(

@@ -17,7 +17,7 @@ JOBS = {
         "monthly_volume_report", "volume_summary", "country_volume_report", "country_volume_summary",
         "daily_paid_volume", "monthly_paid_report", "paid_summary", "country_paid_report",
         "country_paid_summary", "daily_cancellations", "monthly_cancellation_report",
-        "cancellation_summary", "country_cancellation_report", "country_cancellation_summary",
+        "cancellation_summary", "country_cancellation_report", "country_cancellation_summary", "yearly_revenue_bridge",
     )
 }
 JOBS.update({
@@ -37,13 +37,13 @@ JOBS.update({
         "longest_lifetimes", "approx_cancelled_duration_quantiles", "conversion_delays", "conversion_summary",
         "conversion_histogram", "fastest_conversions", "approx_conversion_delay_quantiles",
         "subscription_durations", "duration_summary", "duration_histogram", "longest_subscriptions",
-        "approx_duration_quantiles",
+        "approx_duration_quantiles", "lifetime_survival_curve", "acquisition_funnel",
     )
 })
 JOBS.update({
     name: getattr(forecast, name)
     for name in (
-        "paid_amount_outlier_bounds", "revenue_history", "weekly_trend_forecast", "seasonal_revenue_forecast",
+        "paid_amount_outlier_bounds", "revenue_history", "list_price_revenue_history", "weekly_trend_forecast", "seasonal_revenue_forecast",
         "country_type_trend_forecast", "forecast_totals", "forecast_timeline", "volume_history",
         "volume_forecast", "churn_history", "churn_forecast", "churn_forecast_summary", "revenue_features",
         "boosted_revenue_forecast", "forest_revenue_forecast",

@@ -23,6 +23,11 @@ def revenue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.revenue_history(_rows(spark, tables_dir))
 
 
+def list_price_revenue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The revenue history of an extract without paid amounts: payments count at their list price."""
+    return FC.revenue_history(FC.forecast_input(events(spark, tables_dir).drop("amount")))
+
+
 def weekly_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.weekly_trend_revenue_forecast(_rows(spark, tables_dir), HORIZON)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subscope.operators import lifecycle as L
+from subscope.operators.lifecycle import acquisition
 from subscope.plans.tables import events
 
 # Reporting time that ends the lifetimes of users who are still active.
@@ -55,6 +56,14 @@ def cohort_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.cohort_retention_matrix(L.cohort_retention(_users(spark, tables_dir)))
 
 
+def lifetime_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.lifetime_survival_curve(_users(spark, tables_dir))
+
+
+def acquisition_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return acquisition.acquisition_funnel(events(spark, tables_dir))
+
+
 def lifetime_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.lifetime_histogram(_users(spark, tables_dir))
 

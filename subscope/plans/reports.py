@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subscope.operators import reports as R
+from subscope.operators.reports import bridge
 from subscope.plans.tables import stored_events as events
 
 
@@ -28,6 +29,10 @@ def country_revenue_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.country_revenue_summary(events(spark, tables_dir))
 
 
+def yearly_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bridge.yearly_revenue_bridge(events(spark, tables_dir))
+
+
 def monthly_payments_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.monthly_payments_report(events(spark, tables_dir))
 
