@@ -46,6 +46,7 @@ def read_source_events(spark: SparkSession, source: Source, num_partitions: int
     raw = (
         spark.read.format("jdbc")
         .options(**options)
+        .option("preferTimestampNTZ", "true")
         .option("partitionColumn", "id")
         .option("lowerBound", str(lo))
         .option("upperBound", str(hi + 1))

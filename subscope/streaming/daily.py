@@ -57,15 +57,20 @@ def upsert_days(target: str) -> Callable[[DataFrame, int], None]:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updates = batch.withColumn(MONTH, month_key("day"))
-        months = [r[0] for r in updates.select(MONTH).distinct().collect()]
-        if not months:
-            return
-        if table_exists(spark, target):
-            kept = (spark.read.parquet(target).where(F.col(MONTH).isin(*months))
-                    .join(updates.select("day"), "day", "left_anti"))
-            updates = kept.unionByName(updates)
-        replace_partitions(updates, target, MONTH)
+        # Several jobs read the batch; without a copy each would run the stateful aggregation again.
+        batch = batch.persist()
+        try:
+            updates = batch.withColumn(MONTH, month_key("day"))
+            months = [r[0] for r in updates.select(MONTH).distinct().collect()]
+            if not months:
+                return
+            if table_exists(spark, target):
+                kept = (spark.read.parquet(target).where(F.col(MONTH).isin(*months))
+                        .join(updates.select("day"), "day", "left_anti"))
+                updates = kept.unionByName(updates)
+            replace_partitions(updates, target, MONTH)
+        finally:
+            batch.unpersist()
 
     return apply
 
