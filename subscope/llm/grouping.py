@@ -15,18 +15,19 @@ from subscope.llm.storage import stored
 def components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked id can reach.
 
-    ``links`` has columns a and b.  Returns id and component for every id that has a link to another.
+    ``links`` has columns a and b.  Returns id and component for every id that
+    has a link to another, but for the smallest of each group.
     In turn, all larger and all smaller neighbours of an id are linked to the smallest one, until
-    nothing changes.  Paths shrink by about half in each turn, and no step gathers a group.
+    every id has one link only, to an id that has none to a smaller one.  Paths shrink by about half in
+    each turn, and no step gathers a group.
     """
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    mark = None
     while True:
         pairs = stored(pairs, "links")
-        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark or not now[0]:
+        ends = pairs.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(pairs.select("b", F.lit(0), F.lit(1)))
+        unsettled = ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up")).where("down > 1 or (down = 1 and up = 1)")
+        if unsettled.isEmpty():
             return pairs.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        mark = now
         both = pairs.union(pairs.select("b", "a")).toDF("id", "other")
         least = both.groupBy("id").agg(F.min("other").alias("least"))
         larger = pairs.join(least, pairs.b == least.id).select("a", F.least("b", "least").alias("b")).distinct()

@@ -178,7 +178,7 @@ def _close_sets(entries: DataFrame, similar: Similarity) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
     rows = entries.select("width", "key", "part", "id", "size", "pattern").repartition("width", "key", "part")
-    return rows.sortWithinPartitions("width", "key", "part").mapInArrow(run, "a bigint, b bigint")
+    return rows.sortWithinPartitions("width", "key", "part", "id").mapInArrow(run, "a bigint, b bigint")
 
 
 def _folded(pattern: bytes, width: int) -> np.ndarray:
@@ -221,7 +221,7 @@ def _similar_sets(documents: DataFrame, members: DataFrame, id: str, text: str,
 
     texts = documents.select(F.col(id).alias("id"), F.col(text).alias("text")).join(members.hint("shuffle_hash"), "id")
     items = texts.select("family", "part", "id", "text").mapInArrow(read, "family bigint, part bigint, id bigint, items binary")
-    return items.repartition("family", "part").sortWithinPartitions("family", "part").mapInArrow(compare, "a bigint, b bigint")
+    return items.repartition("family", "part").sortWithinPartitions("family", "part", "id").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _subset_keys(size: int, similar: Similarity, most: int) -> list[tuple[int, int, int]]:
