@@ -1,13 +1,14 @@
 """The analytics snapshot: a full-refresh copy of the source table, and change-feed merges.
 
-The snapshot is a Parquet table.  Writes are staged: the new contents are
-written completely to a fresh folder next to the target first, so the
-source is fully read before the target is touched, and an empty source never
-clears it.  The staged copy then replaces the target in one overwrite.
+Each refresh writes the snapshot once, as Parquet in a version folder of its own.
+Readers take the newest version whose write was completed, so a refresh that
+fails leaves the old snapshot as it was.  Older versions are never removed here;
+how long to keep them is up to the owner of the folder.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,23 +39,26 @@ def _stage(df: DataFrame, target: str) -> tuple[str, DataFrame]:
     return staging, df.sparkSession.read.parquet(staging)
 
 
+def newest_version(spark: SparkSession, target: str) -> str | None:
+    """The folder of the newest complete version at ``target``: the last one that holds Spark's ``_SUCCESS`` marker."""
+    fs, root = _hadoop_fs(spark, target)
+    if not fs.exists(root):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(root)), reverse=True)
+    versions = (f"{target.rstrip('/')}/{name}" for name in names if name.startswith("version-"))
+    return next((v for v in versions if fs.exists(_hadoop_fs(spark, f"{v}/_SUCCESS")[1])), None)
+
+
 def replace_table(df: DataFrame, target: str, keep_when_empty: bool = True) -> bool:
-    """Replace the Parquet table at ``target`` with ``df``; returns whether it was replaced.
+    """Make ``df`` the newest version of the table at ``target``; returns whether it was written.
 
-    ``df`` is written completely to a staging folder first.  With
-    ``keep_when_empty`` an empty result leaves the old table as it was; where there is none,
+    With ``keep_when_empty`` an empty result leaves the old table as it was; where there is none,
     an empty table is written.
     """
-    spark = df.sparkSession
-    staging, staged = _stage(df, target)
-    try:
-        fs, old = _hadoop_fs(spark, target)
-        if keep_when_empty and staged.isEmpty() and fs.exists(old):
-            return False
-        staged.write.mode("overwrite").parquet(target)
-        return True
-    finally:
-        _remove_own_folder(spark, staging)
+    if keep_when_empty and newest_version(df.sparkSession, target) and df.isEmpty():
+        return False
+    df.write.parquet(f"{target.rstrip('/')}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
+    return True
 
 
 def refresh_snapshot(source_rows: DataFrame, target: str) -> bool:
@@ -68,8 +72,8 @@ def refresh_snapshot(source_rows: DataFrame, target: str) -> bool:
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> bool:
     """Full refresh of a database table: truncate and insert in batches of 1,000 rows.
 
-    The data is staged by the caller (``replace_table`` semantics) so the
-    source is read completely before the table is truncated.  Without any row
+    Pass rows that are already stored, such as those of ``read_snapshot``: the
+    table is truncated before they are read.  Without any row
     the table stays as it was, and the result is False.
     """
     if df.isEmpty():
@@ -89,7 +93,11 @@ def replicate_table(spark: SparkSession, source: Source, target: str) -> bool:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SOURCE_SCHEMA).parquet(path)
+    """The newest complete snapshot at ``path``."""
+    version = newest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete snapshot at {path}")
+    return spark.read.schema(SOURCE_SCHEMA).parquet(version)
 
 
 # --- Change feed -----------------------------------------------------------------------------

@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from rows import source_frame
 from subscope.schema import CHANGE_SCHEMA, SOURCE_COLUMNS
 from subscope.sources.snapshot import (
@@ -81,6 +84,22 @@ CHANGES = [
 ]
 
 
+def test_failed_refresh_leaves_the_old_snapshot(spark, tmp_path):
+    target = str(tmp_path / "snapshot")
+    assert refresh_snapshot(base(spark), target)
+    broken = base(spark).withColumn("country", F.when(F.col("id") == 2, F.raise_error(F.lit("made up for this test"))).otherwise(F.col("country")))
+    with pytest.raises(Exception, match="made up for this test"):
+        refresh_snapshot(broken, target)
+    assert ids(read_snapshot(spark, target)) == [1, 2, 3]
+    assert refresh_snapshot(base(spark).where("id <> 1"), target)
+    assert ids(read_snapshot(spark, target)) == [2, 3]
+
+
+def test_reading_without_a_snapshot_says_so(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no complete snapshot"):
+        read_snapshot(spark, str(tmp_path / "none"))
+
+
 def test_batch_merge(spark):
     snap = base(spark).where("dateUTC IS NOT NULL")
     merged = merge_changes(snap, change(spark, CHANGES + CHANGES[:1]))
