@@ -36,6 +36,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return identify_language(docs, network).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells rows apart by id and text, also those that share an id or have none."""
+    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies (five-word shingles, similarity 0.8), keep the document with the smallest id.
 
@@ -58,14 +63,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also a slightly changed one."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    leaks = find_leaks(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id="row_key").select("row_key").distinct()
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights.  ``repetition`` counts a document's copies from 1."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeated = docs.drop("repetition").join(copies, "doc_id").withColumn("repetition", F.explode(F.sequence(F.lit(1), "copies")))
+    keyed = with_row_key(docs.drop("repetition"))
+    copies = mix_sources(keyed, id="row_key").where("copies > 0").groupBy("row_key").agg(F.max("copies").alias("copies"))
+    repeated = keyed.join(copies, "row_key").withColumn("repetition", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*(c for c in docs.columns if c != "repetition"), "repetition")
 
 

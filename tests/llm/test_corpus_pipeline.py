@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import cut_repeated_passages, keep_one_of_similar
+from corpus_pipeline import cut_repeated_passages, keep_one_of_similar, run
 
 
 def test_repeated_rows_stay_once_and_keep_their_text(spark, rows):
@@ -15,3 +15,16 @@ def test_repeated_rows_stay_once_and_keep_their_text(spark, rows):
     key = lambda row: (str(row[0]), str(row[1]))
     assert sorted(map(tuple, kept.collect()), key=key) == sorted(expected, key=key)
     assert sorted(map(tuple, cut_repeated_passages(spark, kept, "").collect()), key=key) == sorted(expected, key=key)
+
+
+def test_documents_without_an_id_pass_all_stages(spark, rows, tmp_path):
+    r = random.Random(7)
+    text = lambda letters: " ".join("".join(r.choices(letters, k=6)) for _ in range(80))
+    # Made-up languages of different letters; every third document has no id, and two of these hold the benchmark item.
+    data = [(None if k % 3 == 0 else k, text("abcdefgh" if k % 2 else "opqrstuv"), "xa" if k % 2 else "xb", "web") for k in range(60)]
+    item = " ".join(data[3][1].split()[20:40])
+    data.append((None, f"{text('abcdefgh')} {item}", "xa", "web"))
+    rows(data, "doc_id bigint, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    mixed = run(spark, str(tmp_path)).collect()
+    assert sorted((str(m.doc_id), m.text) for m in mixed) == sorted((str(d[0]), d[1]) for d in data if item not in d[1])
