@@ -44,13 +44,20 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near copies (five-word shingles, similarity 0.8), keep the document with the smallest id.
 
+    A document without an id stays only if none of its group has one.  Texts that share an id are documents of their own.
     Rows that repeat both id and text are copies too: one of them stays.
     """
-    linked = link_similar(docs, length=5, percent=80).groupBy("doc_id").agg(F.count("*").alias("times"), F.min("component_id").alias("component_id"))
-    linked = stored(linked.where("times > 1 or component_id <> doc_id"), "copies")
-    repeated = linked.where("component_id = doc_id").select("doc_id")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(linked.select("doc_id"), "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    keyed = with_row_key(docs)
+    linked = link_similar(keyed, id="row_key", length=5, percent=80).groupBy("row_key").agg(F.count("*").alias("times"), F.min("component_id").alias("component_id"))
+    linked = stored(linked.where("times > 1 or component_id <> row_key"), "copies")
+    others = linked.where("component_id <> row_key").select("row_key", "component_id")
+    grouped = others.union(others.select("component_id", "component_id").distinct())
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    firsts = keyed.select("row_key", "doc_id").join(grouped, "row_key").groupBy("component_id").agg(first).select("first.row_key")
+    copies = stored(grouped.select("row_key").join(firsts, "row_key", "left_anti"), "left-out")
+    repeated = linked.where("times > 1").select("row_key").join(copies, "row_key", "left_anti")
+    once = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["doc_id", "text"])
+    return keyed.join(copies.union(repeated), "row_key", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -17,6 +17,15 @@ def test_repeated_rows_stay_once_and_keep_their_text(spark, rows):
     assert sorted(map(tuple, cut_repeated_passages(spark, kept, "").collect()), key=key) == sorted(expected, key=key)
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark, rows):
+    r = random.Random(6)
+    x, y, z = (" ".join(f"w{r.randrange(9000)}" for _ in range(60)) for _ in range(3))
+    # Made-up rows: 5 has a copy of 2's text and a text of its own; z comes without an id first.
+    data = [(2, x), (5, x), (5, y), (None, z), (9, z), (None, x)]
+    kept = keep_one_of_similar(spark, rows(data, "doc_id bigint, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [(2, x), (5, y), (9, z)]
+
+
 def test_documents_without_an_id_pass_all_stages(spark, rows, tmp_path):
     r = random.Random(7)
     text = lambda letters: " ".join("".join(r.choices(letters, k=6)) for _ in range(80))
