@@ -1,8 +1,9 @@
 """Find vectors that point nearly the same way, with spherical-cap filters.
 
-Filter directions form a product code: a vector is cut into blocks, each block
-has a few random directions, and every choice of one direction per block is a
-filter.  A vector belongs to all filters whose product with it exceeds a
+Filter directions form a product code: a vector is turned by a random rotation and
+cut into blocks, each block has a few random directions, and every choice of one
+direction per block is a filter.  The rotation spreads vectors evenly over the blocks, also
+those with most of their length in a few coordinates.  A vector belongs to all filters whose product with it exceeds a
 threshold.  They are found block by block, dropping at once every choice that can't get
 there any more.  Vectors that meet in a filter are compared exactly.
 
@@ -35,11 +36,13 @@ class CapFilters:
 
     def __init__(self, length: int, cosine: float, recall: float = RECALL, seed: int = 5) -> None:
         random = np.random.default_rng([seed, length])
-        self.cuts = np.array_split(np.arange(length), min(BLOCKS, length))
+        cuts = np.array_split(np.arange(length), min(BLOCKS, length))
+        rotation = np.linalg.qr(np.random.default_rng([seed, length, 1]).normal(size=(length, length)))[0]
         self.codes = []
-        for cut in self.cuts:
+        for cut in cuts:
             code = random.normal(size=(DIRECTIONS, len(cut)))
-            self.codes.append(code / np.linalg.norm(code, axis=1, keepdims=True) / np.sqrt(len(self.cuts)))
+            code /= np.linalg.norm(code, axis=1, keepdims=True) * np.sqrt(len(cuts))
+            self.codes.append(rotation[:, cut] @ code.T)
         one, way = random.normal(size=(2, 2000, length))
         one /= np.linalg.norm(one, axis=1, keepdims=True)
         way -= (way * one).sum(axis=1, keepdims=True) * one
@@ -49,7 +52,7 @@ class CapFilters:
         self.threshold = float(np.quantile(meet, 1 - recall))
 
     def _blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
-        return [vectors[:, cut] @ code.T for cut, code in zip(self.cuts, self.codes)]
+        return [vectors @ code for code in self.codes]
 
     def _all(self, vectors: np.ndarray) -> np.ndarray:
         total = np.zeros((len(vectors), 1))

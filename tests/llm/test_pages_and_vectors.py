@@ -6,7 +6,7 @@ import numpy as np
 
 from subscope.llm.storage import new_folder
 from subscope.llm.url_filter import UrlRule, judge_urls
-from subscope.llm.vector_join import link_vectors
+from subscope.llm.vector_join import filters_for, link_vectors
 from subscope.llm.web_archive import find_captures, read_captures, url_key, write_archives, write_index
 
 PAGE = "page_id bigint, url string, html string"
@@ -64,3 +64,13 @@ def test_vector_links_reach_the_recall(rows):
     assert sum(found[k].n_links for k in links) >= 0.9 * sum(links.values())
     assert all(found[k].n_links == 0 and found[k].component_id == k and found[k].kept for k in range(202, 208))
     assert found[200].component_id == 0 and not found[200].kept
+
+
+def test_uneven_vectors_share_filters_too():
+    random = np.random.default_rng(3)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    for scale in (np.ones(64), np.repeat([3.0, 1.0], 32), np.repeat([1.0, 0.0], 32), 0.9 ** np.arange(64)):
+        one, way = unit(random.normal(size=(1000, 64)) * scale), random.normal(size=(1000, 64)) * scale
+        two = 0.93 * one + np.sqrt(1 - 0.93**2) * unit(way - (way * one).sum(axis=1, keepdims=True) * one)
+        met = [set(zip(*map(np.ndarray.tolist, filters_for(64, 0.93).decode(v)))) for v in (one, two)]
+        assert len({row for row, _ in met[0] & met[1]}) >= 900
