@@ -10,6 +10,9 @@ Three steps, each on fewer windows:
    size go on.  The number of walks follows from simulated edits and the wanted recall.
 3. The edit distance over words decides.
 
+Edits add up in a long walk, so items of more than LONGEST_WALKED words skip step 2.  They
+keep many runs instead: a place goes on if it has as many as the edits must leave.
+
 Documents aren't shuffled.  Tasks hold a bounded block of items at a time.
 """
 
@@ -29,6 +32,7 @@ CHANGED = 0.2
 RECALL = 0.99
 SAMPLED = 3
 MOST_WALKS = 64
+LONGEST_WALKED = 40
 LONGEST_RUN = 4
 BLOCK_BYTES = 16 << 20
 
@@ -56,7 +60,7 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, walks:
     return mix(keys)
 
 
-def walks_for(recall: float, length: int = 40, pairs: int = 400) -> int:
+def walks_for(recall: float, length: int = LONGEST_WALKED, pairs: int = 400) -> int:
     """So many walks that simulated items with the most edits share a key with their original at the wanted rate."""
     random = np.random.default_rng(11)
     first, second = [], []
@@ -100,6 +104,7 @@ class Items:
         kept = lengths >= least_words
         self.ids, self.first, self.lengths = np.array(ids, dtype=np.int64)[kept], words.first[:-1][kept], lengths[kept]
         unchanged = np.minimum(LONGEST_RUN, self.lengths // (most_edits(self.lengths) + 1))
+        self.least_runs = self.lengths - unchanged + 1 - unchanged * most_edits(self.lengths)
         self.runs = {}
         for size in np.unique(unchanged):
             of = np.concatenate([np.full(self.lengths[i] - size + 1, i) for i in np.flatnonzero(unchanged == size)])
@@ -109,13 +114,14 @@ class Items:
             seen = np.zeros(1 << 22, dtype=bool)
             seen[hashes & np.uint64(len(seen) - 1)] = True
             self.runs[int(size)] = hashes[order], of[order], offset[order], seen
-        keys = walk_keys(self.words, self.first, self.lengths, walks) if len(self.ids) else np.zeros((walks, 0), dtype=np.uint64)
+        walked = np.flatnonzero(self.lengths <= LONGEST_WALKED)
+        keys = walk_keys(self.words, self.first[walked], self.lengths[walked], walks) if len(walked) else np.zeros((walks, 0), dtype=np.uint64)
         order = np.argsort(keys, axis=None)
-        self.keys, self.key_items = keys.ravel()[order], np.tile(np.arange(len(self.ids)), walks)[order]
+        self.keys, self.key_items = keys.ravel()[order], np.tile(walked, walks)[order]
 
-    def windows(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and length of the windows near an unchanged run of an item."""
-        found = [np.zeros((0, 2), dtype=np.int64)]
+    def places(self, words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where to look: start and length of the windows near an unchanged run of a walked item, and (text, item, start) for long ones."""
+        found, long = [np.zeros((0, 2), dtype=np.int64)], [np.zeros((0, 3), dtype=np.int64)]
         for size, (hashes, of, offset, seen) in self.runs.items():
             runs = run_hashes(words, size)
             place = np.flatnonzero(seen[runs & np.uint64(len(seen) - 1)])
@@ -123,18 +129,35 @@ class Items:
             text = np.searchsorted(first, place, side="right") - 1
             inside = place + size <= first[text + 1]
             place, item, text = place[inside], item[inside], text[inside]
+            walked = self.lengths[of[item]] <= LONGEST_WALKED
+            long.append(self._dense(text[~walked], of[item[~walked]], place[~walked] - offset[item[~walked]]))
+            place, item, text = place[walked], item[walked], text[walked]
             length = self.lengths[of[item]]
             edits = most_edits(length)
             for shift in range(-int(edits.max(initial=0)), int(edits.max(initial=0)) + 1):
                 start = place - offset[item] + shift
                 fits = (abs(shift) <= edits) & (start >= first[text]) & (start < first[text + 1])
                 found.append(np.unique(np.column_stack([start[fits], length[fits]]), axis=0))
-        return tuple(np.unique(np.concatenate(found), axis=0).T)
+        return np.unique(np.concatenate(found), axis=0), np.concatenate(long)
+
+    def _dense(self, text: np.ndarray, item: np.ndarray, start: np.ndarray) -> np.ndarray:
+        """Of the starts that runs point to, those with enough others of their text and item within the edit bound."""
+        order = np.lexsort((start, item, text))
+        text, item, start = text[order], item[order], start[order]
+        last = np.arange(len(start)) + self.least_runs[item] - 1
+        end = np.minimum(last, len(start) - 1)
+        opens = np.flatnonzero((last == end) & (text[end] == text) & (item[end] == item) & (start[end] - start <= most_edits(self.lengths[item])))
+        covered = np.zeros(len(start) + 1, dtype=np.int64)
+        np.add.at(covered, opens, 1)
+        np.add.at(covered, end[opens] + 1, -1)
+        kept = np.cumsum(covered[:-1]) > 0
+        return np.unique(np.column_stack([text[kept], item[kept], start[kept]]), axis=0)
 
     def leaks(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item id, begin, end, edits) of every place where an item occurs; words counted from the text's first."""
-        starts, lengths = self.windows(words, first)
-        pairs = [np.zeros((0, 3), dtype=np.int64)]
+        windows, long = self.places(words, first)
+        starts, lengths = windows.T
+        pairs = [long]
         for at in range(0, len(starts), 20_000):
             some, length = starts[at : at + 20_000], lengths[at : at + 20_000]
             keys = walk_keys(words, some, length, self.walks)
