@@ -23,6 +23,7 @@ from subscope.llm.storage import stored
 
 LEAST_SCORE = 0.5
 REPEATED_WORDS = 50
+LEAST_LEAKED_WORDS = 3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -69,9 +70,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, also a slightly changed one."""
+    """Drop documents that hold a benchmark item, also a slightly changed one.
+
+    Items of one or two words, such as bare answers, are ordinary words of any text and drop nothing.
+    """
     keyed = with_row_key(docs)
-    leaks = find_leaks(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id="row_key").select("row_key").distinct()
+    leaks = find_leaks(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id="row_key").where(F.col("end") - F.col("begin") >= LEAST_LEAKED_WORDS).select("row_key").distinct()
     return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 

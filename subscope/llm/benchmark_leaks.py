@@ -102,6 +102,12 @@ class Items:
         self.walks, self.words = walks, words.hashes
         lengths = np.diff(words.first)
         kept = lengths >= least_words
+        self.short = {}
+        for size in np.unique(lengths[(lengths > 0) & ~kept]):
+            of = np.flatnonzero(lengths == size)
+            hashes = run_hashes(self.words, int(size))[words.first[:-1][of]]
+            order = np.argsort(hashes, kind="stable")
+            self.short[int(size)] = hashes[order], np.array(ids, dtype=np.int64)[of[order]]
         self.ids, self.first, self.lengths = np.array(ids, dtype=np.int64)[kept], words.first[:-1][kept], lengths[kept]
         unchanged = np.minimum(LONGEST_RUN, self.lengths // (most_edits(self.lengths) + 1))
         self.least_runs = self.lengths - unchanged + 1 - unchanged * most_edits(self.lengths)
@@ -153,6 +159,19 @@ class Items:
         kept = np.cumsum(covered[:-1]) > 0
         return np.unique(np.column_stack([text[kept], item[kept], start[kept]]), axis=0)
 
+    def verbatim(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """(text, item id, begin, end, edits) of every place where a short item occurs unchanged, one place a row."""
+        found = [np.zeros((0, 5), dtype=np.int64)]
+        for size, (hashes, ids) in self.short.items():
+            runs = run_hashes(words, size)
+            place, match = _lookup(runs, np.arange(len(runs)), hashes)
+            text = np.searchsorted(first, place, side="right") - 1
+            inside = place + size <= first[text + 1]
+            place, match, text = place[inside], match[inside], text[inside]
+            begin = place - first[text]
+            found.append(np.column_stack([text, ids[match], begin, begin + size, np.zeros_like(begin)]))
+        return np.concatenate(found)
+
     def leaks(self, words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """(text, item id, begin, end, edits) of every place where an item occurs; words counted from the text's first."""
         windows, long = self.places(words, first)
@@ -188,8 +207,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
     """Every place in a document that holds a benchmark item with at most a fifth of its words edited.
 
     Returns ``id``, ``item``, begin and end (word numbers in the document) and edits.  Upper and lower case A-Z count as
-    equal.  Documents without a leak have no row, nor have null texts.  Items that are null or have fewer than ``least_words``
-    words are left out: they would fit anywhere.  Item ids are integers.
+    equal.  Documents without a leak have no row, nor have null texts.  Items of fewer than ``least_words`` words
+    would fit anywhere with an edit, so they are found verbatim only.  Null items and those without words are left out.
+    Item ids are integers.
     """
     walks = walks_for(RECALL)
     items = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item).alias("item"), F.col(item_text).alias("text"))
@@ -206,7 +226,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id: str = "doc_id", t
             for batch in slices(batches, text):
                 words = words_of(batch.column(text), fold_case=True)
                 found = list(known.leaks(words.hashes, words.first)) if len(known.ids) else []
-                columns = [pa.array([x[k] for x in found], pa.int64()) for k in range(5)]
+                found = np.concatenate([np.array(found, dtype=np.int64).reshape(-1, 5), known.verbatim(words.hashes, words.first)])
+                columns = [pa.array(found[:, k]) for k in range(5)]
                 yield pa.RecordBatch.from_arrays([batch.column(id).take(columns[0]), *columns[1:]], names=["doc", "item", "begin", "end", "edits"])
 
         return documents.select(id, text).mapInArrow(run, f"doc {kind}, item bigint, begin bigint, end bigint, edits bigint")
