@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -143,23 +143,29 @@ class Scorer:
         return sums / np.maximum(1, np.bincount(of, held, len(texts)))[:, None]
 
 
-def train_on(documents: DataFrame, usable: Column, id: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = 4000, excerpt: int = 1024) -> ByteNetwork | None:
-    """Train on ``sample`` labelled documents at most, with an excerpt of ``excerpt`` characters of each.
+def train_on(
+    documents: DataFrame, usable: Column, id: str = "doc_id", text: str = "text", lang: str = "lang", sample: int = 4000, least: int = 50, excerpt: int = 1024
+) -> ByteNetwork | None:
+    """Train on a bounded number of labelled documents of every language, with an excerpt of ``excerpt`` characters of each.
 
-    The documents are those with the lowest hash of their id, so reruns pick the same.
-    Returns None when no document is labelled.
+    Each language has ``sample`` / number of languages documents, but ``least`` at least, or all if it has fewer.  They are
+    those with the lowest hash of their id and text, so reruns pick the same.  Returns None when no document is labelled.
     """
-    labelled = documents.where(usable & F.col(lang).isNotNull())
-    # Only a share that is a little too large is ordered, so no more than that reaches the driver.
-    share = min(1.0, 1.5 * sample / max(1, labelled.count()) + 1e-9)
-    draw = F.pmod(F.xxhash64(F.col(id), F.lit(3)), F.lit(1 << 40))
-    start = F.pmod(draw, F.greatest(F.length(text) - excerpt, F.lit(1))).cast("int") + 1
+    labelled = documents.where(usable & F.col(lang).isNotNull() & F.rlike(text, F.lit(r"\p{L}"))).withColumn("draw", F.pmod(F.xxhash64(F.col(id), F.col(text), F.lit(3)), F.lit(1 << 40)))
+    counts = labelled.groupBy(F.col(lang).alias("of_lang")).count().collect()
+    if not counts:
+        return None
+    most = max(least, sample // len(counts))
+    # Only a share of each language that is a little too large is ordered.
+    bounds = documents.sparkSession.createDataFrame([(r[0], int(min(1.0, (1.5 * most + 50) / r[1]) * (1 << 40))) for r in counts], "of_lang string, bound long")
+    start = F.pmod("draw", F.greatest(F.length(text) - excerpt, F.lit(1))).cast("int") + 1
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     rows = (
-        labelled.where((draw <= int(share * (1 << 40))) & F.rlike(text, F.lit(r"\p{L}")))
-        .select(draw.alias("draw"), F.substring(F.col(text), start, F.lit(excerpt)).alias("text"), F.col(lang).alias("lang"))
-        .orderBy("draw", "text", "lang").limit(sample).collect()
+        labelled.join(F.broadcast(bounds), (F.col(lang) == F.col("of_lang")) & (F.col("draw") <= F.col("bound")))
+        .select("draw", F.substring(F.col(text), start, F.lit(excerpt)).alias("text"), F.col("of_lang").alias("lang"))
+        .withColumn("place", place).where(F.col("place") <= most).orderBy("draw", "text", "lang").collect()
     )
-    return train([r.text for r in rows], [r.lang for r in rows]) if rows else None
+    return train([r.text for r in rows], [r.lang for r in rows])
 
 
 def identify_language(documents: DataFrame, network: ByteNetwork | None, id: str = "doc_id", text: str = "text") -> DataFrame:
