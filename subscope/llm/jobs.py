@@ -84,8 +84,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every document with a bigram model of all others."""
-    return score_documents(_table(spark, tables_dir, "documents"))
+    """Score every document with a trigram model of all others."""
+    return score_documents(_table(spark, tables_dir, "documents"), order=3)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
