@@ -36,6 +36,21 @@ def components(links: DataFrame) -> DataFrame:
         pairs = smaller.union(lowest).distinct()
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, members: str) -> DataFrame:
+    """Give each row the columns that ``totals`` has for its key; null is a key too.
+
+    ``members`` counts the rows of a key.  No more than 1,000 keys can hold a thousandth of all rows each.  Those are
+    broadcast, so that their rows are joined where they are; only rows with rarer keys are shuffled.
+    """
+    totals = stored(totals, "totals")
+    least = (totals.agg(F.sum(members)).first()[0] or 0) / 1000
+    few, many = (F.broadcast(totals.where(F.col(members) >= least)), totals.where(F.col(members) < least))
+    named = lambda table: table.withColumnRenamed(key, "total_key")
+    same = F.col(key).eqNullSafe(F.col("total_key"))
+    rare = rows.join(named(few).select("total_key"), same, "left_anti")
+    return rows.join(named(few), same).union(rare.join(named(many), same)).drop("total_key")
+
+
 def split_large_groups(rows: DataFrame, id: str, members: str, most: int) -> DataFrame:
     """Add ``part``, so that no group of rows that share it is much larger than ``2 * most``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from subscope.llm.backoff_scores import score_documents
 from subscope.llm.benchmark_leaks import find_leaks
+from subscope.llm.hard_negatives import mine_negatives
 from subscope.llm.language_id import identify_language, train_on
 from subscope.llm.mixture import mix_sources
 from subscope.llm.repeated_spans import remove_repeats
@@ -20,6 +21,7 @@ from subscope.llm.shingle_join import link_similar
 from subscope.llm.storage import new_folder
 from subscope.llm.token_counts import count_tokens
 from subscope.llm.url_filter import UrlRule, judge_urls
+from subscope.llm.vector_codes import compress_vectors
 from subscope.llm.vector_join import link_vectors
 from subscope.llm.web_archive import find_captures, read_captures, url_key, write_archives, write_index
 
@@ -71,6 +73,18 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_vectors(_table(spark, tables_dir, "embeddings"), cosine=0.93)
 
 
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mine hard negatives for every hundredth embedding; every seventh row counts under the next label."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_negatives(vectors.withColumn("label", label), lambda id: id % 100 == 0)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compress every embedding to a code of 16 bytes."""
+    return compress_vectors(_table(spark, tables_dir, "embeddings"))
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur twice, and report what is left of every document."""
     cut = remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
