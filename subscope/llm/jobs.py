@@ -16,6 +16,7 @@ from subscope.llm.benchmark_leaks import find_leaks
 from subscope.llm.hard_negatives import mine_negatives
 from subscope.llm.language_id import identify_language, train_on
 from subscope.llm.mixture import mix_sources
+from subscope.llm.repeated_bytes import cut_repeated_bytes
 from subscope.llm.repeated_spans import remove_repeats
 from subscope.llm.shingle_join import link_similar
 from subscope.llm.storage import new_folder
@@ -92,6 +93,12 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
 
 
+def documents_without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cut all strings of 200 bytes that occur twice, and report what is left of every document."""
+    cut = cut_repeated_bytes(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the documents that hold a benchmark item, with the item and its place."""
     return find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -131,3 +131,20 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SL
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + most, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+class ByteHashes:
+    """Hashes of any runs of bytes in a block, from one running sum."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self._total = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_byte_values(False)[data] * powers(BYTE_BASE, len(data)), out=self._total[1:])
+        self._back = powers(inverse(BYTE_BASE), len(data) + 1)
+
+    def between(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The hash of each run of bytes from ``begin`` up to ``end``."""
+        return mix((self._total[end] - self._total[begin]) * self._back[begin])
+
+    def runs(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes that start at each byte."""
+        return mix((self._total[length:] - self._total[:-length]) * self._back[: len(self._total) - length])
