@@ -9,8 +9,9 @@ another and share it form a stretch.  Equal windows have equal leading tokens, w
 
 * Equal stretches are merged before they are sorted, so copies cost next to nothing.
 * A token with one stretch that occurs once has no repeated window.  One with one stretch that occurs more often has no others.
-* What is left is dealt out by ranges of leading tokens, whose bounds Spark samples.  Within a range, windows are
-  sorted by multikey quicksort, and equal neighbours marked.  A token is never divided, so ranges share no equal windows.
+* What is left is dealt out by ranges of leading tokens, whose bounds Spark samples.  Within a bucket, windows are
+  sorted by multikey quicksort, and equal neighbours marked.  A frequent token fills several buckets, so windows of the
+  tokens at a bucket's ends are also compared across buckets.
 
 What repeats is handed back to all places where its stretch occurs, and cut there.
 """
@@ -26,7 +27,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from subscope.llm.grouping import whole_groups
 from subscope.llm.storage import stored
 from subscope.llm.words import ByteHashes, mix, text_buffers
 
@@ -130,22 +130,39 @@ def _with_bytes(documents: DataFrame, wanted: DataFrame, length: int) -> DataFra
 
 
 def _sorted_ranges(rows: DataFrame, length: int) -> DataFrame:
-    """token, body and the runs of repeated windows of each stretch: the first one and the one after the last."""
+    """token, body and the runs of repeated windows of each stretch: the first one and the one after the last.
+
+    Every batch of a range is a bucket, sorted by itself.  The tokens at its two ends may go on in other buckets.  Their windows
+    are also listed one by one, equal ones once, and compared with those of other buckets.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_groups(batches, ["token"]):
-            data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), dtype=np.uint8)
-            size, copies = table.column("size").to_numpy(), table.column("copies").to_numpy()
-            begin = np.cumsum(size + length - 1) - (size + length - 1)
+        for batch in batches:
+            token, size, copies = (batch.column(c).to_numpy() for c in ("token", "size", "copies"))
+            hashes = ByteHashes(np.frombuffer(b"".join(batch.column("bytes").to_pylist()), dtype=np.uint8))
             of = np.repeat(np.arange(len(size)), size)
             offset = np.arange(len(of)) - (np.cumsum(size) - size)[of]
-            again = equal_windows(ByteHashes(data), begin[of] + offset, length) | (copies[of] > 1)
+            start = (np.cumsum(size + length - 1) - (size + length - 1))[of] + offset
+            again = equal_windows(hashes, start, length) | (copies[of] > 1)
             before = np.append(False, again[:-1]) & (offset > 0)
             after = np.append(again[1:], False) & (offset < size[of] - 1)
             first, last = np.flatnonzero(again & ~before), np.flatnonzero(again & ~after)
-            some = table.select(["token", "body"]).take(pa.array(of[first])).combine_chunks()
-            yield from some.append_column("first", pa.array(offset[first])).append_column("end", pa.array(offset[last] + 1)).to_batches()
-
-    return rows.repartitionByRange("token").sortWithinPartitions("token").mapInArrow(run, "token bigint, body bigint, first bigint, end bigint")
+            open_ = np.flatnonzero(((token == token[:1]) | (token == token[-1:]))[of])
+            keys = [hashes.between(start[open_] + a, start[open_] + b).view(np.int64) for a, b in ((0, length // 2), (length // 2, length))]
+            once = np.unique(keys[0] ^ mix(keys[1].view(np.uint64)).view(np.int64), return_index=True)[1]
+            listed, none = open_[once], np.full(len(first), True)
+            which = np.concatenate([first, listed])
+            yield pa.RecordBatch.from_arrays([
+                *(batch.column(c).take(pa.array(of[which])) for c in ("token", "body")),
+                pa.array(offset[which]), pa.array(np.concatenate([offset[last], offset[listed]]) + 1),
+                *(pa.array(np.append(np.zeros(len(first), dtype=np.int64), k[once]), mask=np.append(none, np.zeros(len(once), dtype=bool))) for k in keys),
+                pa.array(np.append(none, again[listed])),
+            ], names=["token", "body", "first", "end", "key1", "key2", "known"])
+
+    ordered = rows.repartitionByRange("token", "body").sortWithinPartitions("token", "body")
+    found = stored(ordered.mapInArrow(run, "token bigint, body bigint, first bigint, end bigint, key1 bigint, key2 bigint, known boolean"), "repeated-windows")
+    new = F.when(~F.col("known"), F.struct("token", "body", "first", "end"))
+    across = found.where("key1 IS NOT NULL").groupBy("key1", "key2").agg(F.count("*").alias("buckets"), F.collect_list(new).alias("new")).where("buckets > 1")
+    return found.where("key1 IS NULL").select("token", "body", "first", "end").union(across.select(F.explode("new").alias("new")).select("new.*"))
 
 
 def cut_repeated_bytes(documents: DataFrame, text: str = "text", length: int = 200) -> DataFrame:

@@ -48,6 +48,19 @@ def test_cuts_equal_brute_force(rows, texts, monkeypatch, length, block):
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found} == dict(enumerate(expected))
 
 
+def test_buckets_share_equal_windows(spark, rows, texts):
+    """With three stretches to a bucket, most equal windows lie in different ones."""
+    expected = brute_force([(t or "").encode() for t in texts], 100)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "3")
+    try:
+        found = cut_repeated_bytes(rows([(k, t, "x") for k, t in enumerate(texts)], COLUMNS), length=100).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found} == dict(enumerate(expected))
+
+
 def test_repeated_rows_and_empty_tables(rows):
     text = "one row, stored twice: " + "".join(chr(97 + k * k % 26) for k in range(100))
     found = cut_repeated_bytes(rows([(1, text, None), (1, text, None), (None, text[:60], None)], COLUMNS), length=100).collect()
