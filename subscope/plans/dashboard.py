@@ -20,10 +20,9 @@ from subscope.operators import lifecycle as L
 from subscope.operators import overview as O
 from subscope.operators import reports as R
 from subscope.plans.lifecycle import AS_OF
-from subscope.plans.sources import merged_state_path, workspace
+from subscope.plans.sources import current_events, workspace
 from subscope.session import materialize
 from subscope.sources.events import canonical_columns
-from subscope.sources.snapshot import current_rows, read_state
 
 HORIZON = 30
 DEFAULT_CONCURRENT_WRITES = 4
@@ -120,8 +119,7 @@ def write_dashboard(events: DataFrame, folder: str, with_trees: bool = True,
 
 def dashboard_snapshot_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh and merge the snapshot, write every dashboard table, and list them with row counts."""
-    state = merged_state_path(spark, tables_dir, "dashboard")
-    events = canonical_columns(current_rows(read_state(spark, state)))
+    events = canonical_columns(current_events(spark, tables_dir, "dashboard"))
     written = write_dashboard(events, workspace(spark, tables_dir, "dashboard/tables"))
     listing = None
     for name, path in written:

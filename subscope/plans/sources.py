@@ -19,16 +19,11 @@ from subscope.session import shared_dir
 from subscope.sources import coerce_exported_events as coerce
 from subscope.sources.events import canonical_columns, dated_rows, read_source_events
 from subscope.sources.events import load_subscription_events as load_events
-from subscope.sources.snapshot import (
-    current_rows,
-    merge_changes,
-    merge_state,
-    read_snapshot,
-    read_state,
-    refresh_snapshot,
-    snapshot_state,
-    write_state,
-)
+from subscope.sources.changes import STATE_SCHEMA, current_rows, merge_changes, merge_state, snapshot_state
+from subscope.sources.snapshot import newest_version, read_snapshot, refresh_snapshot, replace_table
+
+# The source columns that monthly revenue is made of.
+REVENUE_SOURCE = ["id", "dateUTC", "type", "lastPaymentReceivedOn", "lastAmountPaidEUR"]
 
 
 def workspace(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -60,29 +55,28 @@ def full_refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, target)
 
 
-def merged_state_path(spark: SparkSession, tables_dir: str, purpose: str) -> str:
-    """Apply the whole change feed to the dated source rows and store the merged state table.
+def current_events(spark: SparkSession, tables_dir: str, purpose: str) -> DataFrame:
+    """The dated source rows with the whole change feed applied, stored as a new version and read back.
 
-    ``purpose`` names the job's own folders, so jobs never write each other's tables.
+    ``purpose`` names the job's own folder, so jobs never write each other's tables.
     """
     source = dated_rows(read_source_events(spark, table_path(tables_dir, EVENTS)))
-    state_path = workspace(spark, tables_dir, f"{purpose}/current")
-    merged = merge_state(snapshot_state(source), raw_changes(spark, tables_dir))
-    write_state(merged, state_path, staged=False)
-    return state_path
+    target = workspace(spark, tables_dir, f"{purpose}/current")
+    replace_table(merge_state(snapshot_state(source), raw_changes(spark, tables_dir)), target, keep_when_empty=False)
+    return current_rows(spark.read.schema(STATE_SCHEMA).parquet(newest_version(spark, target)))
 
 
 def merge_event_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current source table: the snapshot with the change feed applied, as written."""
-    return current_rows(read_state(spark, merged_state_path(spark, tables_dir, "merge")))
+    return current_events(spark, tables_dir, "merge")
 
 
 def current_monthly_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly settled revenue on the current table (snapshot plus change feed).
 
-    The current table is computed in the same plan, without being stored: one
-    pass over the source and the feed, reduced per id, then the report.
+    The current table is computed in the same plan, without being stored, and
+    with the report's own columns only.
     """
     source = dated_rows(read_source_events(spark, table_path(tables_dir, EVENTS)))
-    current = merge_changes(source, raw_changes(spark, tables_dir))
+    current = merge_changes(source, raw_changes(spark, tables_dir), REVENUE_SOURCE)
     return R.monthly_revenue_report(canonical_columns(current))

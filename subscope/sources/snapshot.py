@@ -1,4 +1,4 @@
-"""The analytics snapshot: a full-refresh copy of the source table, and change-feed merges.
+"""The analytics snapshot: a full-refresh copy of the source table.
 
 Each refresh writes the snapshot once, as Parquet in a version folder of its own.
 Readers take the newest version whose write was completed, so a refresh that
@@ -20,33 +20,20 @@ from subscope.sources.events import Source, dated_rows, read_source_events
 JDBC_BATCH_ROWS = 1000
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same run."""
-    fs, hpath = _hadoop_fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-def _stage(df: DataFrame, target: str) -> tuple[str, DataFrame]:
-    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(staging)
-    return staging, df.sparkSession.read.parquet(staging)
-
-
 def newest_version(spark: SparkSession, target: str) -> str | None:
     """The folder of the newest complete version at ``target``: the last one that holds Spark's ``_SUCCESS`` marker."""
-    fs, root = _hadoop_fs(spark, target)
+    fs, root = hadoop_fs(spark, target)
     if not fs.exists(root):
         return None
     names = sorted((s.getPath().getName() for s in fs.listStatus(root)), reverse=True)
     versions = (f"{target.rstrip('/')}/{name}" for name in names if name.startswith("version-"))
-    return next((v for v in versions if fs.exists(_hadoop_fs(spark, f"{v}/_SUCCESS")[1])), None)
+    return next((v for v in versions if fs.exists(hadoop_fs(spark, f"{v}/_SUCCESS")[1])), None)
 
 
 def replace_table(df: DataFrame, target: str, keep_when_empty: bool = True) -> bool:
@@ -98,135 +85,3 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no complete snapshot at {path}")
     return spark.read.schema(SOURCE_SCHEMA).parquet(version)
-
-
-# --- Change feed -----------------------------------------------------------------------------
-#
-# The merged snapshot is stored as a *state table*: the 31 source columns plus
-# ``version`` (the applied change's ``timeModifiedDB`` and ``extracted_at``,
-# NULL for rows straight from the full refresh), ``deleted`` (a tombstone, so
-# an older change that arrives later cannot bring a deleted id back) and
-# ``bucket`` (a hash of the id that partitions the table, so a small batch of
-# changes rewrites only the buckets it touches).
-#
-# Merging is a per-id maximum over (is change, modified time, extract time):
-# a change always beats a refreshed row, and among changes the latest
-# version wins.  A maximum does not depend on the order or grouping of the
-# batches, and applying a batch twice changes nothing.
-
-# Number of id buckets; size it so one bucket holds about a gigabyte of state.
-STATE_BUCKETS = 64
-VERSION = "version"
-DELETED = "deleted"
-BUCKET = "bucket"
-
-
-def id_bucket(buckets: int = STATE_BUCKETS):
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
-
-
-def snapshot_state(snapshot: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """State rows for a refreshed snapshot: no change version, nothing deleted."""
-    return snapshot.select(*SOURCE_COLUMNS).withColumns({
-        VERSION: F.lit(None).cast("struct<modified:timestamp_ntz,extracted:timestamp_ntz>"),
-        DELETED: F.lit(False),
-        BUCKET: id_bucket(buckets),
-    })
-
-
-def change_state(changes: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """State rows for change-feed rows: versioned, deletes and undated rows marked deleted."""
-    return changes.select(*SOURCE_COLUMNS, "change_op", "extracted_at").select(
-        *SOURCE_COLUMNS,
-        F.struct(F.col("timeModifiedDB").alias("modified"), F.col("extracted_at").alias("extracted")).alias(VERSION),
-        ((F.col("change_op") == F.lit("delete")) | F.col("dateUTC").isNull()).alias(DELETED),
-        id_bucket(buckets).alias(BUCKET),
-    )
-
-
-def merge_state(state: DataFrame, changes: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """The state after applying ``changes``: one row per id, the winning version.
-
-    Both inputs are unioned and reduced per id in one aggregation with
-    map-side partial aggregation, so ids without changes pass through without
-    a join and a hot id is reduced before it is shuffled.
-    """
-    payload = [c for c in SOURCE_COLUMNS if c != "id"] + [VERSION, DELETED]
-    both = state.select(BUCKET, "id", *payload).unionByName(
-        change_state(changes, buckets).select(BUCKET, "id", *payload)
-    )
-    order = F.struct(
-        F.col(VERSION).isNotNull().alias("_changed"),
-        F.col(f"{VERSION}.modified").alias("_modified"),
-        F.col(f"{VERSION}.extracted").alias("_extracted"),
-    )
-    # A bucket is a function of the id, so grouping by (bucket, id) is grouping by id,
-    # over as many tasks as the session has shuffle partitions.
-    winners = both.groupBy(BUCKET, "id").agg(
-        F.max(F.struct(order.alias("_o"), *[F.col(c) for c in payload])).alias("w")
-    )
-    return winners.select(BUCKET, "id", *[F.col(f"w.{c}").alias(c) for c in payload]).select(
-        *SOURCE_COLUMNS, VERSION, DELETED, BUCKET
-    )
-
-
-def current_rows(state: DataFrame) -> DataFrame:
-    """The current source table held in a state table: live ids, 31 columns."""
-    return state.where(~F.col(DELETED) & F.col("dateUTC").isNotNull()).select(*SOURCE_COLUMNS)
-
-
-def merge_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply the change feed to a refreshed snapshot: the current source table.
-
-    Per id the latest change (by ``timeModifiedDB``, then ``extracted_at``)
-    wins and always replaces the snapshot row; a winning delete, or a winning
-    row without an event date, removes the id.
-    """
-    return current_rows(merge_state(snapshot_state(snapshot), changes))
-
-
-def write_state(state: DataFrame, target: str, staged: bool = True) -> None:
-    """Replace the whole state table at ``target``, partitioned by bucket.
-
-    Rows are shuffled by bucket first, so a bucket folder has few files; a large
-    bucket is split over several tasks.
-    With ``staged`` the new state is written completely to a staging folder
-    before the target is touched, which is required when ``state`` is read from
-    ``target`` itself.
-    """
-    spark = state.sparkSession
-    by_bucket = state.hint("rebalance", BUCKET)
-    if not staged:
-        by_bucket.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-        return
-    staging, copy = _stage(by_bucket, target)
-    try:
-        copy.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-    finally:
-        _remove_own_folder(spark, staging)
-
-
-def read_state(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
-
-
-def apply_changes_to_state(spark: SparkSession, target: str, changes: DataFrame,
-                           buckets: int = STATE_BUCKETS) -> None:
-    """Merge a batch of changes into the state table at ``target``, rewriting only touched buckets.
-
-    The merged buckets are written completely to a staging folder before the
-    table is touched, then replace their bucket folders by dynamic partition
-    overwrite.  Re-running a batch gives the same table.
-    """
-    keyed = change_state(changes, buckets)
-    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = read_state(spark, target).where(F.col(BUCKET).isin(*touched))
-    merged = merge_state(current.select(*SOURCE_COLUMNS, VERSION, DELETED, BUCKET), changes, buckets)
-    staging, staged = _stage(merged, target)
-    try:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(target))
-    finally:
-        _remove_own_folder(spark, staging)

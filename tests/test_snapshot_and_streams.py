@@ -8,17 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import source_frame
+from subscope.functions.membership import may_contain
 from subscope.schema import CHANGE_SCHEMA, SOURCE_COLUMNS
-from subscope.sources.snapshot import (
+from subscope.sources import changes as state_table
+from subscope.sources.changes import (
     apply_changes_to_state,
     current_rows,
     merge_changes,
-    read_snapshot,
     read_state,
-    refresh_snapshot,
     snapshot_state,
+    unused_folders,
     write_state,
 )
+from subscope.sources.snapshot import read_snapshot, refresh_snapshot
 from subscope.streaming.changes import change_stream_query, read_change_stream
 from subscope.streaming.daily import (
     daily_events_stream,
@@ -122,6 +124,47 @@ def test_batches_in_any_order_give_the_same_state(spark):
     assert stream_order == batch == {1: "cancelled", 9: "new"}
 
 
+def test_a_crash_leaves_the_old_table(spark, tmp_path, monkeypatch):
+    target = str(tmp_path / "state")
+    write_state(snapshot_state(base(spark).where("dateUTC IS NOT NULL")), target, buckets=4)
+    held = lambda: {r.id: r.type for r in current_rows(read_state(spark, target)).collect()}
+    before, stop = held(), RuntimeError("made up for this test")
+
+    def crash(*_):
+        raise stop
+
+    with monkeypatch.context() as patch:
+        patch.setattr(state_table, "_write_manifest", crash)  # all buckets are written, and none counts yet
+        with pytest.raises(RuntimeError):
+            apply_changes_to_state(spark, target, change(spark, CHANGES))
+    (tmp_path / "state/manifest/version-99999999999999999999-half").mkdir()  # a manifest that was never completed
+    assert held() == before == {1: "new", 2: "new", 3: "trial"}
+    apply_changes_to_state(spark, target, change(spark, CHANGES))
+    assert held() == {1: "cancelled", 9: "new"}
+
+
+def test_only_touched_buckets_are_rewritten(spark, tmp_path):
+    target = str(tmp_path / "state")
+    many = source_frame(spark, [{"id": k, "dateUTC": "2024-01-01 10:00:00", "type": "new"} for k in range(200)])
+    write_state(snapshot_state(many), target, buckets=16)
+    files = lambda: set(read_state(spark, target).inputFiles())
+    before = files()
+    apply_changes_to_state(spark, target, change(spark, CHANGES[:2]))
+    assert len(before - files()) == 1 and len(files() - before) >= 1
+    unused = unused_folders(spark, target)
+    assert len(unused) == 2 and not any(f in path for f in unused for path in files())
+    assert read_state(spark, target).count() == 200
+
+
+def test_few_rows_without_changes_take_part_in_a_merge(spark):
+    many = source_frame(spark, [{"id": k, "dateUTC": "2024-01-01 10:00:00", "type": "new"} for k in range(3000)])
+    for count in (0, 1, 300):
+        feed = change(spark, [{**CHANGES[0], "id": 7 * k} for k in range(count)])
+        passing = many.where(may_contain(feed.select("id"), "id"))
+        assert count <= passing.count() <= count * 1.2 + 5
+        assert merge_changes(many, feed, ["id", "dateUTC", "type"]).groupBy("type").count().count() == (2 if count else 1)
+
+
 def _write_arrival(spark, df, folder, k):
     df.coalesce(1).write.parquet(f"{folder}/slice-{k:03d}")
 
