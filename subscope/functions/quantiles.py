@@ -1,73 +1,54 @@
 """Exact interpolated quantiles without holding a whole column in one buffer.
 
-Spark's exact ``percentile`` keeps one counter per distinct value of the group
-in a single aggregation buffer, which is fine for prices but not for a
-duration per user over very many users.  This computes the same values
-(linear interpolation between the order statistics at ranks ``floor`` and
-``ceil`` of ``q * (n - 1)``) in a few aggregate passes:
+Spark's exact ``percentile`` keeps one counter per distinct value in a single
+aggregation buffer.  This computes the same values by selection:
 
-1. a count and a fixed-size ``percentile_approx`` sketch, whose rank error is at
-   most ``n / accuracy``, bracket each target rank between two observed values;
-2. one pass counts the values below each bracket and how often each value inside
-   it occurs, so tied values take one entry however many there are.
+1. equal values are counted, and the counts dealt out by ranges of values;
+2. the size of each range tells how many values lie before it, and a running
+   count within the range how many lie before each value;
+3. a quantile at rank ``q * (n - 1)`` lies between the values that cover the ranks
+   below and above it, and is interpolated linearly.
 
-If a bracket ever missed its rank the query fails loudly rather than return
-a wrong value.
+Every task holds one range, so no buffer grows with the number of distinct values.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
+from subscope.session import materialize
 
 
-def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def exact_quantiles(values: DataFrame, col: str, qs: Sequence[float], times: str | None = None) -> DataFrame:
     """One row: ``n`` and ``q0, q1, ...`` the exact interpolated quantiles of ``col`` (NULL when empty).
 
-    ``values`` should be a stored or cheap table: it is read three times.
+    Each row counts once, or as often as its column ``times`` says.  ``values`` is read once.
     """
-    v = values.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = v.count()
-    # Two ranks more than the sketch can be wrong by.
-    eps = 3.0 / accuracy + 2.0 / max(n, 1)
-    probes = [max(0.0, q - eps) for q in qs] + [min(1.0, q + eps) for q in qs]
-    bounds = v.agg(F.percentile_approx("v", probes, accuracy)).first()[0] or [0.0] * len(probes)
-    brackets = list(zip(bounds[:len(qs)], bounds[len(qs):]))
-    inside = F.lit(False)
-    for lo, hi in brackets:
-        inside = inside | F.col("v").between(lo, hi)
-    counted = v.groupBy(F.when(inside, F.col("v")).alias("v")).agg(
-        F.count(F.lit(1)).alias("times"),
-        *[F.count_if(F.col("v") < lo).alias(f"below{i}") for i, (lo, _) in enumerate(brackets)],
-    )
-    parts = counted.agg(*[
-        part for i, (lo, hi) in enumerate(brackets) for part in (
-            F.sum(f"below{i}").alias(f"below{i}"),
-            F.sort_array(F.collect_list(F.when(F.col("v").between(lo, hi), F.struct("v", "times")))).alias(f"cand{i}"),
-        )
-    ])
-
-    def at(rank: int, i: int) -> Column:
-        """The value with ``rank`` values before it in sorted order."""
-        start = F.struct(F.col(f"below{i}").alias("seen"), F.lit(None).cast("double").alias("v"))
-        found = F.aggregate(F.col(f"cand{i}"), start, lambda acc, x: F.struct(
-            (acc["seen"] + x["times"]).alias("seen"),
-            F.when((acc["seen"] <= rank) & (rank < acc["seen"] + x["times"]), x["v"]).otherwise(acc["v"]).alias("v"),
-        ))["v"]
-        return F.coalesce(found, F.raise_error(F.lit("quantile bracket missed its rank")).cast("double"))
-
-    out = []
+    number = F.col(times) if times else F.lit(1)
+    counts = values.select(F.col(col).cast("double").alias("v"), number.alias("times")).where(F.col("v").isNotNull())
+    counts = counts.groupBy("v").agg(F.sum("times").alias("times"))
+    # The range of a value must not change between the two uses below.
+    ranged = materialize(counts.repartitionByRange("v").withColumn("range", F.spark_partition_id()))
+    sizes = ranged.groupBy("range").agg(F.sum("times").alias("held"))
+    # One row for each range from here on: as many as Spark has shuffle partitions.
+    before = F.sum("held").over(Window.orderBy("range")) - F.col("held")
+    sizes = sizes.select("range", before.alias("before"), F.sum("held").over(Window.partitionBy()).alias("n"))
+    within = F.sum("times").over(Window.partitionBy("range").orderBy("v")) - F.col("times")
+    placed = ranged.withColumn("within", within).join(F.broadcast(sizes), "range").withColumn("first", F.col("before") + F.col("within"))
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("first") <= rank) & (rank < F.col("first") + F.col("times")), F.col("v")))
+
+    quantiles = []
     for i, q in enumerate(qs):
-        pos = max(n - 1, 0) * float(q)
-        f, c = math.floor(pos), math.ceil(pos)
-        value = at(f, i) if f == c else (c - pos) * at(f, i) + (pos - f) * at(c, i)
-        out.append((value if n else F.lit(None).cast("double")).alias(f"q{i}"))
-    return parts.select(F.lit(n).cast("long").alias("n"), *out)
+        rank = (F.col("n") - 1) * F.lit(float(q))
+        low, high = at(F.floor(rank)), at(F.ceil(rank))
+        share = F.max(rank - F.floor(rank))
+        quantiles.append(F.when(share == 0, low).otherwise((1 - share) * low + share * high).alias(f"q{i}"))
+    return placed.agg(F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("n"), *quantiles)
 
 
 def exact_quantile_columns(values: DataFrame, col: str, qs: Sequence[float]) -> list[Column]:

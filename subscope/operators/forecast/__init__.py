@@ -24,14 +24,16 @@ from subscope.session import materialize
 from subscope.operators.forecast import history as H
 from subscope.operators.forecast.history import (
     churn_history,
+    daily_histories,
     forecast_input,
+    forest_history,
     paid_amount_outlier_bounds,
     revenue_features,
     revenue_history,
     volume_history,
 )
 from subscope.operators.forecast.seasonal import seasonal_forecast
-from subscope.operators.forecast.trees import boosted_revenue_forecast, forest_groups, forest_revenue_forecast
+from subscope.operators.forecast.trees import boosted_revenue_forecast, forest_revenue_forecast
 from subscope.operators.forecast.trend import weekly_trend_forecast
 
 HORIZON = 30
@@ -43,13 +45,17 @@ __all__ = [
     "churn_forecast_summary",
     "churn_history",
     "country_type_trend_forecast",
+    "daily_histories",
     "forecast_input",
     "forecast_timeline",
     "forecast_totals",
+    "forest_history",
     "forest_revenue_forecast",
+    "forest_revenue_history",
     "paid_amount_outlier_bounds",
     "revenue_features",
     "revenue_history",
+    "revenue_timeline",
     "seasonal_revenue_forecast",
     "tree_revenue_features",
     "forest_input",
@@ -79,8 +85,8 @@ def _with_total(forecast: DataFrame) -> DataFrame:
     return sums.select(F.coalesce("series", F.lit("total")).alias("series"), "day", "forecast")
 
 
-def _revenue_forecast(rows: DataFrame, model, horizon: int) -> DataFrame:
-    series = H.revenue_series(rows)
+def _revenue_forecast(daily: DataFrame, model, horizon: int) -> DataFrame:
+    series = H.revenue_series(daily)
     last = series.select(F.max("day")).scalar()
     fitted = model(series, ["series"], horizon=horizon, last_day=last)
     return _with_total(_fill_missing_series(fitted, series, PAID_TYPES, last, horizon))
@@ -88,12 +94,12 @@ def _revenue_forecast(rows: DataFrame, model, horizon: int) -> DataFrame:
 
 def weekly_trend_revenue_forecast(rows: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Daily paid revenue per type for ``horizon`` days: weekday levels plus a shared slope."""
-    return _revenue_forecast(rows, weekly_trend_forecast, horizon)
+    return _revenue_forecast(H.daily_paid_revenue(rows), weekly_trend_forecast, horizon)
 
 
 def seasonal_revenue_forecast(rows: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Daily paid revenue per type for ``horizon`` days: changepoint trend plus weekly seasonality."""
-    return _revenue_forecast(rows, seasonal_forecast, horizon)
+    return _revenue_forecast(H.daily_paid_revenue(rows), seasonal_forecast, horizon)
 
 
 def country_type_trend_forecast(rows: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -164,6 +170,13 @@ def forecast_timeline(history_wide: DataFrame, forecast: DataFrame, series: Sequ
     return actual.unionByName(predicted)
 
 
+def revenue_timeline(rows: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The revenue history and its weekly-trend forecast on one date axis, both from the same daily sums."""
+    daily = H.daily_paid_revenue(rows)
+    forecast = _revenue_forecast(daily, weekly_trend_forecast, horizon)
+    return forecast_timeline(H.revenue_table(daily), forecast, [*PAID_TYPES, "total"])
+
+
 def tree_revenue_features(df: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Calendar and position features of daily paid revenue for the tree forecasts."""
     return revenue_features(forecast_input(df), horizon)
@@ -172,4 +185,9 @@ def tree_revenue_features(df: DataFrame, horizon: int = HORIZON) -> DataFrame:
 def forest_input(df: DataFrame) -> DataFrame:
     """List-price sums per event time and paid type, outliers removed, for the forest forecast."""
     rows = forecast_input(df, time_col="event_ts", value_col="list_price")
-    return forest_groups(H.paid_revenue_rows(rows, H.TREE_OUTLIER_MIN_ROWS))
+    return H.paid_sums(rows, H.TREE_OUTLIER_MIN_ROWS, ["event_ts"])
+
+
+def forest_revenue_history(df: DataFrame) -> DataFrame:
+    """Daily list-price revenue per paid type, from the rows that the forest forecast learns from."""
+    return forest_history(materialize(forest_input(df)))

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions import PAID_TYPES, STANDARD_TYPES, VOLUME_TYPE_ALIASES, normalized_type
+from subscope.functions.quantiles import exact_quantiles
+from subscope.operators.summary import COUNT, count_events, counted
 from subscope.session import materialize
 
 REVENUE_OUTLIER_MIN_ROWS = 20
@@ -48,26 +50,25 @@ def forecast_input(
     )
 
 
-def _paid_rows(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("type").isin(*PAID_TYPES))
+def paid_values(rows: DataFrame, keys: Sequence[str] = ("day",)) -> DataFrame:
+    """How often each value occurs among paid-type rows, by type and ``keys``.
+
+    The counts are written once.  Outlier bounds and daily sums read them, so events are scanned once for both.
+    """
+    paid = counted(rows).where(F.col("type").isin(*PAID_TYPES))
+    return materialize(paid.groupBy(*keys, "type", "value").agg(count_events().alias(COUNT)))
 
 
-def outlier_stats(rows: DataFrame, value: str = "value", min_rows: int = REVENUE_OUTLIER_MIN_ROWS,
-                  k: float = IQR_FACTOR) -> Column:
-    """Scalar struct(rows, p25, p75, lower, upper) over ``rows``; bounds NULL below ``min_rows``.
+def outlier_stats(values: DataFrame, min_rows: int = REVENUE_OUTLIER_MIN_ROWS, k: float = IQR_FACTOR) -> Column:
+    """Scalar struct(rows, p25, p75, lower, upper) over counted values; bounds NULL below ``min_rows``.
 
-    Quartiles are exact and linearly interpolated.  The exact percentile keeps
-    one counter per distinct value, which suits money amounts.  The one-row
-    result is written once, so every use of the bounds reads it instead of
-    recomputing the quartiles.
+    Quartiles are exact and linearly interpolated.
     """
-    q = F.percentile(F.col(value), [0.25, 0.75])
-    agg = materialize(rows.agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "n", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p75")
-    ))
+    found = exact_quantiles(values, "value", [0.25, 0.75], times=COUNT).toDF("n", "p25", "p75")
     enough = F.col("n") >= F.lit(min_rows)
     iqr = F.col("p75") - F.col("p25")
-    return agg.select(
+    # The one-row result is written once, so every use of the bounds reads it instead of selecting again.
+    return materialize(found).select(
         F.struct(
             F.col("n").alias("rows"), "p25", "p75",
             F.when(enough, F.col("p25") - F.lit(k) * iqr).alias("lower"),
@@ -76,29 +77,30 @@ def outlier_stats(rows: DataFrame, value: str = "value", min_rows: int = REVENUE
     ).scalar()
 
 
-def remove_outliers(rows: DataFrame, value: str = "value", min_rows: int = REVENUE_OUTLIER_MIN_ROWS,
-                    k: float = IQR_FACTOR) -> DataFrame:
-    """Rows whose value lies within the pooled IQR bounds (inclusive); all rows below ``min_rows``."""
-    stats = outlier_stats(rows, value, min_rows, k)
+def _within(stats: Column) -> Column:
     lower, upper = stats.getField("lower"), stats.getField("upper")
-    return rows.where(lower.isNull() | F.col(value).between(lower, upper))
+    return lower.isNull() | F.col("value").between(lower, upper)
+
+
+def remove_outliers(values: DataFrame, min_rows: int = REVENUE_OUTLIER_MIN_ROWS, k: float = IQR_FACTOR) -> DataFrame:
+    """Counted values within the pooled IQR bounds (inclusive); all of them below ``min_rows`` rows."""
+    return values.where(_within(outlier_stats(values, min_rows, k)))
 
 
 def paid_amount_outlier_bounds(rows: DataFrame, min_rows: int = REVENUE_OUTLIER_MIN_ROWS) -> DataFrame:
     """One row: paid rows, quartiles, IQR bounds and how many rows the bounds keep."""
-    paid = _paid_rows(rows)
-    stats = outlier_stats(paid, "value", min_rows)
-    kept = F.count_if(stats.getField("lower").isNull() | F.col("value").between(stats.getField("lower"),
-                                                                                   stats.getField("upper")))
-    return paid.agg(kept.alias("kept_rows")).select(
+    values = paid_values(rows, ())
+    stats = outlier_stats(values, min_rows)
+    return values.agg(count_events(_within(stats)).alias("kept_rows")).select(
         stats.getField("rows").alias("rows"), stats.getField("p25").alias("p25"), stats.getField("p75").alias("p75"),
         stats.getField("lower").alias("lower"), stats.getField("upper").alias("upper"), "kept_rows",
     )
 
 
-def paid_revenue_rows(rows: DataFrame, min_rows: int = REVENUE_OUTLIER_MIN_ROWS) -> DataFrame:
-    """Paid-type rows with outliers removed over all paid rows pooled."""
-    return remove_outliers(_paid_rows(rows), "value", min_rows)
+def paid_sums(rows: DataFrame, min_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Sum of the paid values by type and ``keys``, outliers over all paid rows pooled left out."""
+    kept = remove_outliers(paid_values(rows, keys), min_rows)
+    return kept.groupBy(*keys, "type").agg(F.sum(F.col("value") * F.col(COUNT)).alias("value"))
 
 
 def dense_series(daily: DataFrame, keys: Sequence[str], value: str = "value", last_day: Column | None = None) -> DataFrame:
@@ -117,23 +119,25 @@ def dense_series(daily: DataFrame, keys: Sequence[str], value: str = "value", la
 
 def daily_paid_revenue(rows: DataFrame, min_rows: int = REVENUE_OUTLIER_MIN_ROWS, keys: Sequence[str] = ()) -> DataFrame:
     """Sparse daily paid revenue per type (and extra keys) after outlier removal."""
-    kept = paid_revenue_rows(rows, min_rows)
-    return materialize(kept.groupBy(*keys, "type", "day").agg(F.sum("value").alias("value")))
+    return materialize(paid_sums(rows, min_rows, [*keys, "day"]))
 
 
-def revenue_series(rows: DataFrame, min_rows: int = REVENUE_OUTLIER_MIN_ROWS) -> DataFrame:
-    """Long dense revenue series: one row per paid type and day, each from its own first day.
+def revenue_series(daily: DataFrame) -> DataFrame:
+    """Long dense revenue series from daily paid revenue: one row per type and day, each from its own first day.
 
     Types without rows are absent here; forecasts still emit them as zeros.
     """
-    daily = daily_paid_revenue(rows, min_rows).withColumnRenamed("type", "series")
-    return dense_series(daily, ["series"])
+    return dense_series(daily.withColumnRenamed("type", "series"), ["series"])
 
 
 def revenue_history(rows: DataFrame, min_rows: int = REVENUE_OUTLIER_MIN_ROWS) -> DataFrame:
     """Wide daily paid revenue: one row per date from the first date of any type to the last,
     a column per paid type (0 when none) and their total."""
-    daily = daily_paid_revenue(rows, min_rows)
+    return revenue_table(daily_paid_revenue(rows, min_rows))
+
+
+def revenue_table(daily: DataFrame) -> DataFrame:
+    """Daily paid revenue as a zero-filled table with a column per type, for the revenue history."""
     first = daily.select(F.min("day")).scalar()
     last = daily.select(F.max("day")).scalar()
     wide = daily.groupBy("day").agg(*[F.sum(F.when(F.col("type") == t, F.col("value"))).alias(t) for t in PAID_TYPES])
@@ -166,7 +170,7 @@ def volume_rows(df: DataFrame, start=None, end=None, types: Sequence[str] | None
 def volume_history(df: DataFrame, start=None, end=None, types: Sequence[str] | None = None) -> DataFrame:
     """Wide daily counts per standard type from the first to the last payment date, and their total."""
     rows = volume_rows(df, start, end, types)
-    wide = materialize(rows.groupBy("day").agg(*[F.count_if(F.col("type") == t).alias(t) for t in STANDARD_TYPES]))
+    wide = materialize(counted(rows).groupBy("day").agg(*[count_events(F.col("type") == t).alias(t) for t in STANDARD_TYPES]))
     first = wide.select(F.min("day")).scalar()
     last = wide.select(F.max("day")).scalar()
     spine = wide.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("day")).where(
@@ -182,7 +186,7 @@ def volume_series(df: DataFrame, start=None, end=None, types: Sequence[str] | No
     """Long dense count series per standard type, each from its own first date to the last date of any row."""
     rows = volume_rows(df, start, end, types)
     daily = materialize(
-        rows.groupBy(F.col("type").alias("series"), "day").agg(F.count(F.lit(1)).cast("double").alias("value"))
+        counted(rows).groupBy(F.col("type").alias("series"), "day").agg(count_events().cast("double").alias("value"))
     )
     return dense_series(daily, ["series"])
 
@@ -195,9 +199,9 @@ def churn_history(df: DataFrame, start=None, end=None) -> DataFrame:
     """Daily churn (cancelled rows) and inflow (paid and trial rows) by payment date, zero-filled
     from the first to the last date of rows of any type."""
     rows = _date_range(forecast_input(df), start, end)
-    daily = materialize(rows.groupBy("day").agg(
-        F.count_if(F.col("type").isin(*CHURN_TYPES)).alias("churn"),
-        F.count_if(F.col("type").isin(*INFLOW_TYPES)).alias("inflow"),
+    daily = materialize(counted(rows).groupBy("day").agg(
+        count_events(F.col("type").isin(*CHURN_TYPES)).alias("churn"),
+        count_events(F.col("type").isin(*INFLOW_TYPES)).alias("inflow"),
     ))
     first = daily.select(F.min("day")).scalar()
     last = daily.select(F.max("day")).scalar()
@@ -236,3 +240,26 @@ def revenue_features(rows: DataFrame, horizon: int = 30, min_rows: int = TREE_OU
         F.month("day").cast("int").alias("month"), (F.row_number().over(ordered) - 1).cast("int").alias("position"),
         "is_future",
     )
+
+
+def forest_history(groups: DataFrame, min_groups: int = 10) -> DataFrame:
+    """Daily list-price revenue per paid type and their total, beside the forest forecast.
+
+    Only dates with a group appear, and none with fewer than ``min_groups`` groups of event time and type, as for the forecast.
+    """
+    enough = groups.select(F.count(F.lit(1))).scalar() >= min_groups
+    days = groups.where(enough).groupBy(F.to_date("event_ts").alias("day")).agg(
+        *[F.coalesce(F.sum(F.when(F.col("type") == t, F.col("value"))), F.lit(0.0)).alias(t) for t in PAID_TYPES]
+    )
+    return days.withColumn("total", sum((F.col(t) for t in PAID_TYPES[1:]), F.col(PAID_TYPES[0])))
+
+
+def daily_histories(df: DataFrame) -> DataFrame:
+    """Revenue, events, churn and inflow per day, over the days of the churn history, which covers the others.
+
+    ``df`` may lack payment times and paid amounts: event times and list prices take their place.
+    """
+    revenue = revenue_history(forecast_input(df)).select("day", F.col("total").alias("revenue"))
+    volume = volume_history(df).select("day", F.col("total").alias("events"))
+    days = churn_history(df).join(revenue, "day", "left").join(volume, "day", "left")
+    return days.select("day", F.coalesce("revenue", F.lit(0.0)).alias("revenue"), F.coalesce("events", F.lit(0)).cast("bigint").alias("events"), "churn", "inflow")

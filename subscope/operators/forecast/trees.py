@@ -68,16 +68,12 @@ def boosted_revenue_forecast(features: DataFrame, trees: int = BOOSTED_TREES) ->
     return _long_with_total(combined)
 
 
-def forest_groups(rows: DataFrame) -> DataFrame:
-    """List-price sums per exact event time and paid type, the forest's training rows."""
-    return rows.groupBy("event_ts", "type").agg(F.sum("value").alias("value"))
-
-
 def forest_revenue_forecast(groups: DataFrame, horizon: int = 30, trees: int = FOREST_TREES) -> DataFrame:
     """One random forest over year, month, day, weekday, elapsed days and one-hot type.
 
-    Scores every paid type on each of the ``horizon`` dates after the last
-    event date; fewer than 10 groups give no rows.
+    ``groups`` has the summed value of each event time and paid type.  Scores every
+    type on each of the ``horizon`` dates after the last event date; one without groups
+    has forecast 0.  Fewer than 10 groups give no rows.
     """
     spark = groups.sparkSession
     empty = spark.createDataFrame([], "series string, day date, forecast double")
@@ -109,4 +105,6 @@ def forest_revenue_forecast(groups: DataFrame, horizon: int = 30, trees: int = F
     parts = scored.select(
         F.col("type").alias("series"), "day", F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast")
     )
-    return _long_with_total(parts)
+    others = grid.select("day").distinct().select(F.explode(F.array(*map(F.lit, PAID_TYPES))).alias("series"), "day")
+    zeros = others.join(parts.select("series").distinct(), "series", "left_anti").withColumn("forecast", F.lit(0.0))
+    return _long_with_total(parts.unionByName(zeros))

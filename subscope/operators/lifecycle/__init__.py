@@ -156,6 +156,23 @@ def cohort_retention(users: DataFrame) -> DataFrame:
     )
 
 
+def complete_cohort_retention(users: DataFrame) -> DataFrame:
+    """Retention of every cohort in every month on book, also where nobody cancelled.
+
+    Months run without gaps from the smallest month on book of any cancelled user to the largest, 0 included.
+    """
+    gone = F.col("status") == CANCELLED_STATUS
+    cohorts = users.groupBy(month_key(F.to_date("start_ts")).alias("cohort"), F.when(gone, _months_on_book()).cast("int").alias("month_on_book"))
+    counts = materialize(cohorts.agg(F.count("user_id").alias("users")))
+    zero = F.lit(0)
+    months = counts.select(F.sequence(F.coalesce(F.least(F.min("month_on_book"), zero), zero), F.coalesce(F.greatest(F.max("month_on_book"), zero), zero))).scalar()
+    grid = counts.groupBy("cohort").agg(F.sum("users").alias("cohort_size")).select("cohort", "cohort_size", F.explode(months).alias("month_on_book"))
+    running = F.sum(F.coalesce("users", zero)).over(Window.partitionBy("cohort").orderBy("month_on_book"))
+    cells = grid.join(counts, ["cohort", "month_on_book"], "left").withColumn("running_cancelled", running)
+    lost = F.coalesce(F.try_divide(F.col("running_cancelled") * F.lit(100.0), F.col("cohort_size")), F.lit(0.0))
+    return cells.select("cohort", "month_on_book", "cohort_size", "running_cancelled", (F.lit(100.0) - lost).alias("retention_rate"))
+
+
 def cohort_retention_matrix(retention: DataFrame) -> DataFrame:
     """Cohort retention on the full cohort x observed-month grid, carried forward, 100 before the first value."""
     retention = materialize(retention)

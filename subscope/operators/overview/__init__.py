@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from subscope.functions import PACKAGES, STANDARD_TYPES, is_paid_type, is_settled, month_key, ratio, title_words
 from subscope.operators.filters import apply_filters, paid_type_selection
+from subscope.operators.summary import count_events, counted
 from subscope.schema import MONEY_SUM
 from subscope.session import materialize
 
 
 def _filtered(df: DataFrame, filters: dict | None) -> DataFrame:
-    return apply_filters(df, **(filters or {}))
+    return counted(apply_filters(df, **(filters or {})))
 
 
 def _lower_is(col: str, word: str) -> Column:
@@ -95,7 +96,7 @@ def type_counts(df: DataFrame, filters: dict | None = None) -> DataFrame:
     """Total rows and rows of each standard type by lower-cased, untrimmed type."""
     rows = _filtered(df, filters)
     return rows.agg(
-        F.count(F.lit(1)).alias("total"), *[F.count_if(_lower_is("event_type", t)).alias(t) for t in STANDARD_TYPES]
+        count_events().alias("total"), *[count_events(_lower_is("event_type", t)).alias(t) for t in STANDARD_TYPES]
     )
 
 
@@ -119,7 +120,7 @@ def daily_type_counts(df: DataFrame, filters: dict | None = None) -> DataFrame:
     filters = filters or {}
     rows = _filtered(df, filters)
     sparse = materialize(rows.groupBy(F.to_date("event_ts").alias("day"), F.col("event_type").alias("type")).agg(
-        F.count(F.lit(1)).alias("events")
+        count_events().alias("events")
     ))
     first = F.to_date(F.lit(str(filters["start"])[:10])) if filters.get("start") else sparse.select(F.min("day")).scalar()
     last = F.to_date(F.lit(str(filters["end"])[:10])) if filters.get("end") else sparse.select(F.max("day")).scalar()
@@ -141,7 +142,7 @@ def monthly_type_counts(df: DataFrame, filters: dict | None = None) -> DataFrame
     rows = _filtered(df, filters)
     sparse = materialize(rows.groupBy(
         F.trunc(F.to_date("event_ts"), "month").alias("first"), F.col("event_type").alias("type")
-    ).agg(F.count(F.lit(1)).alias("events")))
+    ).agg(count_events().alias("events")))
     lo = sparse.select(F.min("first")).scalar()
     hi = sparse.select(F.max("first")).scalar()
     typed = sparse.where(F.col("type").isNotNull())
@@ -157,7 +158,7 @@ def country_share(df: DataFrame, filters: dict | None = None) -> DataFrame:
     """Rows and percent share per exact country; NULL country becomes ``Unknown``."""
     rows = _filtered(df, filters)
     grouped = rows.groupBy(F.coalesce("country", F.lit("Unknown")).alias("country")).agg(
-        F.count(F.lit(1)).alias("events")
+        count_events().alias("events")
     )
     return grouped.select("country", "events", _share_of_total(grouped, "events").alias("percent"))
 
@@ -166,14 +167,14 @@ def package_counts(df: DataFrame, filters: dict | None = None) -> DataFrame:
     """Total rows and rows of each standard package, ignoring case but not white space."""
     rows = _filtered(df, filters)
     return rows.agg(
-        F.count(F.lit(1)).alias("total"), *[F.count_if(_lower_is("package", p)).alias(p) for p in PACKAGES]
+        count_events().alias("total"), *[count_events(_lower_is("package", p)).alias(p) for p in PACKAGES]
     )
 
 
 def package_share(df: DataFrame, filters: dict | None = None) -> DataFrame:
     """Rows and percent share per exact package name; rows without a package are left out."""
     rows = _filtered(df, filters).where(F.col("package").isNotNull())
-    grouped = rows.groupBy("package").agg(F.count(F.lit(1)).alias("events"))
+    grouped = rows.groupBy("package").agg(count_events().alias("events"))
     return grouped.select("package", "events", _share_of_total(grouped, "events").alias("percent"))
 
 
@@ -192,28 +193,28 @@ def settled_summary(df: DataFrame, filters: dict | None = None, types: Sequence[
     """
     rows = _settled(df, filters, types)
     return rows.agg(
-        F.count(F.lit(1)).alias("settled_events"),
+        count_events().alias("settled_events"),
         F.coalesce(F.sum(F.coalesce("amount", F.lit(0))), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
-        *[F.count_if(_lower_is("event_type", t)).alias(t) for t in ("new", "renewed", "upgraded")],
+        *[count_events(_lower_is("event_type", t)).alias(t) for t in ("new", "renewed", "upgraded")],
     )
 
 
 def daily_settled_counts(df: DataFrame, filters: dict | None = None) -> DataFrame:
     """Settled rows per calendar date of the event (not of the payment)."""
     return _settled(df, filters).groupBy(F.to_date("event_ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("settled_events")
+        count_events().alias("settled_events")
     )
 
 
 def monthly_settled_counts(df: DataFrame, filters: dict | None = None) -> DataFrame:
     """Settled rows per event month."""
     return _settled(df, filters).groupBy(month_key(F.to_date("event_ts")).alias("month")).agg(
-        F.count(F.lit(1)).alias("settled_events")
+        count_events().alias("settled_events")
     )
 
 
 def _settled_share_measures() -> list[Column]:
-    return [F.count(F.lit(1)).alias("events"), F.count_if(is_settled()).alias("settled_events")]
+    return [count_events().alias("events"), count_events(is_settled()).alias("settled_events")]
 
 
 def settled_share_summary(df: DataFrame, filters: dict | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subscope.functions import is_settled, span_days
 from subscope.operators.filters import complete_rows
 from subscope.operators.reports.rollup import by_month, daily, extremes, overall_span, per
+from subscope.operators.summary import LAST_PAYMENT, counted
 from subscope.schema import MONEY_SUM
 
 REVENUE_COLUMNS = ("event_ts", "payment_ts", "amount", "event_type")
@@ -26,12 +27,12 @@ def settled_base(df: DataFrame, with_country: bool = False) -> DataFrame:
 
 def _daily_revenue(rows: DataFrame, keys=()) -> DataFrame:
     return daily(
-        rows,
+        counted(rows),
         F.to_date("payment_ts"),
         {
             "revenue": _money(F.sum("amount")),
             "first_ts": F.min("payment_ts"),
-            "last_ts": F.max("payment_ts"),
+            "last_ts": F.max(LAST_PAYMENT),
         },
         keys,
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from subscope.functions import CANCELLED, is_paid_type, span_days
 from subscope.operators.filters import complete_rows
 from subscope.operators.reports.rollup import by_month, daily, extremes, overall_span, per, percent
+from subscope.operators.summary import LAST_EVENT, count_events, counted
 
 
 def _lower_type_is(word: str) -> Column:
@@ -21,16 +22,16 @@ def _lower_type_is(word: str) -> Column:
 
 def _class_counts() -> dict[str, Column]:
     return {
-        "active": F.count_if(is_paid_type()),
-        "trial": F.count_if(_lower_type_is("trial")),
-        "cancelled": F.count_if(_lower_type_is(CANCELLED)),
+        "active": count_events(is_paid_type()),
+        "trial": count_events(_lower_type_is("trial")),
+        "cancelled": count_events(_lower_type_is(CANCELLED)),
     }
 
 
 def _event_days(df: DataFrame, keys=(), extra: dict[str, Column] | None = None) -> DataFrame:
-    measures = {"events": F.count(F.lit(1)), "first_ts": F.min("event_ts"), "last_ts": F.max("event_ts")}
+    measures = {"events": count_events(), "first_ts": F.min("event_ts"), "last_ts": F.max(LAST_EVENT)}
     measures.update(extra or {})
-    return daily(df, F.to_date("event_ts"), measures, keys)
+    return daily(counted(df), F.to_date("event_ts"), measures, keys)
 
 
 def _dated(df: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def country_volume_summary(df: DataFrame) -> DataFrame:
 def _family_days(df: DataFrame, flag: Column, name: str, with_country: bool) -> DataFrame:
     required = ("event_ts", "event_type") + (("country",) if with_country else ())
     base = complete_rows(df, required)
-    return _event_days(base, keys=("country",) if with_country else (), extra={name: F.count_if(flag)})
+    return _event_days(base, keys=("country",) if with_country else (), extra={name: count_events(flag)})
 
 
 def _daily_family(df: DataFrame, flag: Column, name: str) -> DataFrame:

@@ -37,7 +37,7 @@ JOBS.update({
         "longest_lifetimes", "approx_cancelled_duration_quantiles", "conversion_delays", "conversion_summary",
         "conversion_histogram", "fastest_conversions", "approx_conversion_delay_quantiles",
         "subscription_durations", "duration_summary", "duration_histogram", "longest_subscriptions",
-        "approx_duration_quantiles", "lifetime_survival_curve", "acquisition_funnel",
+        "approx_duration_quantiles", "lifetime_survival_curve", "acquisition_funnel", "complete_cohort_retention",
     )
 })
 JOBS.update({
@@ -46,7 +46,7 @@ JOBS.update({
         "paid_amount_outlier_bounds", "revenue_history", "list_price_revenue_history", "weekly_trend_forecast", "seasonal_revenue_forecast",
         "country_type_trend_forecast", "forecast_totals", "forecast_timeline", "volume_history",
         "volume_forecast", "churn_history", "churn_forecast", "churn_forecast_summary", "revenue_features",
-        "boosted_revenue_forecast", "forest_revenue_forecast",
+        "boosted_revenue_forecast", "forest_revenue_forecast", "forest_revenue_history", "daily_histories",
     )
 })
 JOBS.update({

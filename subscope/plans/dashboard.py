@@ -1,10 +1,11 @@
 """Refresh the snapshot, then write every report, lifecycle and forecast table from it in one run.
 
-The current table (snapshot plus change feed) is written once as a bucketed
-state table; every output is computed from that stored copy, so the event
-scan and the merge happen once however many tables are written, and a lost
-executor never replays the merge.  Each output is written as its own Parquet
-table under one folder, and the job returns one row per table written.
+The current table (snapshot plus change feed) is written once.  Every report,
+overview, volume and churn table rolls up from one daily summary of it, revenue
+forecasts share one table of counted payments, and lifecycle tables share one
+row per user.  So events are scanned about ten times, however many tables are
+written.  Each output is written as its own Parquet table under one folder, and the
+job returns one row per table written.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscope.functions import PAID_TYPES
 from subscope.operators import forecast as FC
 from subscope.operators import lifecycle as L
 from subscope.operators import overview as O
 from subscope.operators import reports as R
+from subscope.operators.forecast.history import paid_values
+from subscope.operators.lifecycle.acquisition import acquisition_funnel
+from subscope.operators.reports.bridge import yearly_revenue_bridge
+from subscope.operators.summary import daily_summary
 from subscope.plans.lifecycle import AS_OF
 from subscope.plans.sources import current_events, workspace
 from subscope.session import materialize
@@ -34,25 +38,27 @@ def dashboard_tables(events: DataFrame, with_trees: bool = True) -> dict[str, Ca
     users = materialize(L.user_lifetimes(events, AS_OF))
     delays = materialize(L.conversion_delays(events))
     durations = materialize(L.subscription_durations(events, AS_OF))
-    rows = FC.forecast_input(events)
+    # Reports, overviews, volume and churn roll up from one summary, and revenue forecasts from counted values.
+    summary = materialize(daily_summary(events))
+    rows = paid_values(FC.forecast_input(events), ("country", "day"))
     tables: dict[str, Callable[[], DataFrame]] = {
-        name: (lambda f=getattr(R, name): f(events)) for name in R.__all__
+        name: (lambda f=getattr(R, name): f(summary)) for name in R.__all__
     }
     tables.update({
-        "filter_options": lambda: O.filter_options(events),
-        "available_months": lambda: O.available_months(events),
-        "type_counts": lambda: O.type_counts(events),
-        "daily_type_counts": lambda: O.daily_type_counts(events),
-        "monthly_type_counts": lambda: O.monthly_type_counts(events),
-        "country_share": lambda: O.country_share(events),
-        "package_counts": lambda: O.package_counts(events),
-        "package_share": lambda: O.package_share(events),
-        "settled_summary": lambda: O.settled_summary(events),
-        "daily_settled_counts": lambda: O.daily_settled_counts(events),
-        "monthly_settled_counts": lambda: O.monthly_settled_counts(events),
-        "settled_share_summary": lambda: O.settled_share_summary(events),
-        "daily_settled_share": lambda: O.daily_settled_share(events),
-        "monthly_settled_share": lambda: O.monthly_settled_share(events),
+        "filter_options": lambda: O.filter_options(summary),
+        "available_months": lambda: O.available_months(summary),
+        "type_counts": lambda: O.type_counts(summary),
+        "daily_type_counts": lambda: O.daily_type_counts(summary),
+        "monthly_type_counts": lambda: O.monthly_type_counts(summary),
+        "country_share": lambda: O.country_share(summary),
+        "package_counts": lambda: O.package_counts(summary),
+        "package_share": lambda: O.package_share(summary),
+        "settled_summary": lambda: O.settled_summary(summary),
+        "daily_settled_counts": lambda: O.daily_settled_counts(summary),
+        "monthly_settled_counts": lambda: O.monthly_settled_counts(summary),
+        "settled_share_summary": lambda: O.settled_share_summary(summary),
+        "daily_settled_share": lambda: O.daily_settled_share(summary),
+        "monthly_settled_share": lambda: O.monthly_settled_share(summary),
         "user_lifetimes": lambda: users,
         "survival_funnel": lambda: L.survival_funnel(users),
         "cancelled_duration_stats": lambda: L.cancelled_duration_stats(users),
@@ -78,22 +84,26 @@ def dashboard_tables(events: DataFrame, with_trees: bool = True) -> dict[str, Ca
         "weekly_trend_forecast": lambda: FC.weekly_trend_revenue_forecast(rows, HORIZON),
         "seasonal_revenue_forecast": lambda: FC.seasonal_revenue_forecast(rows, HORIZON),
         "country_type_trend_forecast": lambda: FC.country_type_trend_forecast(rows, HORIZON),
-        "volume_history": lambda: FC.volume_history(events),
-        "volume_forecast": lambda: FC.volume_forecast(events, HORIZON),
-        "churn_history": lambda: FC.churn_history(events),
-        "churn_forecast": lambda: FC.churn_forecast(events, HORIZON),
-        "churn_forecast_summary": lambda: FC.churn_forecast_summary(FC.churn_forecast(events, HORIZON)),
-        "revenue_features": lambda: FC.tree_revenue_features(events, HORIZON),
+        "volume_history": lambda: FC.volume_history(summary),
+        "volume_forecast": lambda: FC.volume_forecast(summary, HORIZON),
+        "churn_history": lambda: FC.churn_history(summary),
+        "churn_forecast": lambda: FC.churn_forecast(summary, HORIZON),
+        "churn_forecast_summary": lambda: FC.churn_forecast_summary(FC.churn_forecast(summary, HORIZON)),
+        "revenue_features": lambda: FC.revenue_features(rows, HORIZON),
+        "list_price_revenue_history": lambda: FC.revenue_history(FC.forecast_input(events.drop("amount"))),
+        "daily_histories": lambda: FC.daily_histories(events),
+        "complete_cohort_retention": lambda: L.complete_cohort_retention(users),
+        "lifetime_survival_curve": lambda: L.lifetime_survival_curve(users),
+        "acquisition_funnel": lambda: acquisition_funnel(events),
+        "yearly_revenue_bridge": lambda: yearly_revenue_bridge(events),
     })
     tables["forecast_totals"] = lambda: FC.forecast_totals(FC.weekly_trend_revenue_forecast(rows, HORIZON))
-    tables["forecast_timeline"] = lambda: FC.forecast_timeline(
-        FC.revenue_history(rows), FC.weekly_trend_revenue_forecast(rows, HORIZON), [*PAID_TYPES, "total"]
-    )
+    tables["forecast_timeline"] = lambda: FC.revenue_timeline(rows, HORIZON)
+    groups = materialize(FC.forest_input(events))
+    tables["forest_revenue_history"] = lambda: FC.forest_history(groups)
     if with_trees:
-        tables["boosted_revenue_forecast"] = lambda: FC.boosted_revenue_forecast(
-            FC.tree_revenue_features(events, HORIZON)
-        )
-        tables["forest_revenue_forecast"] = lambda: FC.forest_revenue_forecast(FC.forest_input(events), HORIZON)
+        tables["boosted_revenue_forecast"] = lambda: FC.boosted_revenue_forecast(FC.revenue_features(rows, HORIZON))
+        tables["forest_revenue_forecast"] = lambda: FC.forest_revenue_forecast(groups, HORIZON)
     return tables
 
 

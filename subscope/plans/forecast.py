@@ -1,12 +1,14 @@
-"""Forecast jobs over a folder of tables; every horizon is thirty days."""
+"""Forecast jobs over a folder of tables; every horizon is thirty days.
+
+A file without payment times or paid amounts will do: its event times and list prices take their place.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscope.functions import PAID_TYPES
 from subscope.operators import forecast as FC
-from subscope.plans.tables import events
+from subscope.plans.tables import stored_events as events
 
 HORIZON = 30
 
@@ -45,10 +47,7 @@ def forecast_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = _rows(spark, tables_dir)
-    return FC.forecast_timeline(
-        FC.revenue_history(rows), FC.weekly_trend_revenue_forecast(rows, HORIZON), [*PAID_TYPES, "total"]
-    )
+    return FC.revenue_timeline(_rows(spark, tables_dir), HORIZON)
 
 
 def volume_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +80,12 @@ def boosted_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forest_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.forest_revenue_forecast(FC.forest_input(events(spark, tables_dir)), HORIZON)
+
+
+def forest_revenue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FC.forest_revenue_history(events(spark, tables_dir))
+
+
+def daily_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, events, churn and inflow per day in one table."""
+    return FC.daily_histories(events(spark, tables_dir))

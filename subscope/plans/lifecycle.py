@@ -56,6 +56,10 @@ def cohort_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.cohort_retention_matrix(L.cohort_retention(_users(spark, tables_dir)))
 
 
+def complete_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.complete_cohort_retention(_users(spark, tables_dir))
+
+
 def lifetime_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.lifetime_survival_curve(_users(spark, tables_dir))
 

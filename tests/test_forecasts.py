@@ -150,3 +150,11 @@ def test_forecast_totals_and_timeline(spark, sf):
     last_actual = timeline.where("kind = 'actual'").select(F.max("day")).first()[0]
     first_forecast = timeline.where("kind = 'forecast'").select(F.min("day")).first()[0]
     assert first_forecast > last_actual
+
+
+def test_files_without_payment_columns_use_list_prices(spark, data_root, tmp_path):
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "subscription_events.parquet"))
+    source.drop("lastAmountPaidEUR").write.parquet(f"{tmp_path}/subscription_events.parquet")
+    found = JOBS["revenue_history"](spark, str(tmp_path)).orderBy("day").collect()
+    assert found == JOBS["list_price_revenue_history"](spark, os.path.join(data_root, "sf0.001")).orderBy("day").collect()
+    assert sum(r.total for r in found) > 0

@@ -93,7 +93,7 @@ def test_exact_quantiles_match_interpolated_order_statistics(spark, n):
     # Rounded values give many ties, the case where ranks are easiest to miss.
     values = rng.exponential(30, n).round(1)
     df = spark.createDataFrame([(float(x),) for x in values], "d double")
-    got = exact_quantiles(df, "d", [0.1, 0.25, 0.5, 0.75, 0.99], accuracy=500).collect()[0]
+    got = exact_quantiles(df, "d", [0.1, 0.25, 0.5, 0.75, 0.99]).collect()[0]
     assert got.n == n
     if n:
         expected = np.quantile(values, [0.1, 0.25, 0.5, 0.75, 0.99])

@@ -28,7 +28,7 @@ def test_report_refuses_a_file_without_its_columns(spark, tmp_path, job):
 
 def test_quantiles_of_mostly_equal_values(spark):
     values = spark.range(1000).select(F.when(F.col("id") < 600, 7.0).otherwise(F.col("id").cast("double")).alias("d"))
-    row = exact_quantiles(values, "d", [0.0, 0.5, 0.75, 1.0], accuracy=100).first()
+    row = exact_quantiles(values, "d", [0.0, 0.5, 0.75, 1.0]).first()
     assert tuple(row) == (1000, 7.0, 7.0, 749.25, 999.0)
     assert tuple(exact_quantiles(values.limit(0), "d", [0.5]).first()) == (0, None)
 
