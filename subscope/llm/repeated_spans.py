@@ -249,7 +249,8 @@ def _repeats(rows: DataFrame) -> DataFrame:
             again = np.zeros(len(value), dtype=bool)
             again[order[1:][equal]] = again[order[:-1][equal]] = True
             bit = np.arange(len(of)) - (np.cumsum(sizes) - sizes)[of]
-            masks = np.bincount(of[again], np.exp2(bit[again]), len(sizes)).astype(np.int64)
+            masks = np.zeros(len(sizes), dtype=np.int64)
+            np.bitwise_or.at(masks, of[again], np.int64(1) << bit[again])
             found = pa.array(np.flatnonzero(masks))
             yield pa.RecordBatch.from_arrays([table.column("row").combine_chunks().take(found), table.column("start").combine_chunks().take(found), pa.array(masks[masks > 0])], names=["row", "start", "mask"])
 

@@ -146,7 +146,9 @@ def _list_entries(documents: DataFrame, text: str, length: int, similar: Similar
             for s in sets:
                 seen, first = often[first : first + len(s)], first + len(s)
                 rare = s[np.argsort(seen, kind="stable")[: similar.prefix(len(s))]]
-                for width in {int(bit_width(len(s))), int(bit_width(similar.least_partner(len(s))))}:
+                # All widths from the smallest partner's to its own, so the set meets each partner at the partner's width.
+                lowest, highest = (int(bit_width(n)) for n in (similar.least_partner(len(s)), len(s)))
+                for width in (lowest << k for k in range((highest // lowest).bit_length())):
                     keys.append(mix(rare + np.uint64(width)))
                     widths.append(np.full(len(rare), width, dtype=np.int32))
                     ids.append(np.full(len(rare), _set_id(s)))

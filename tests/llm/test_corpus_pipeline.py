@@ -37,3 +37,18 @@ def test_documents_without_an_id_pass_all_stages(spark, rows, tmp_path):
     rows([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     mixed = run(spark, str(tmp_path)).collect()
     assert sorted((str(m.doc_id), m.text) for m in mixed) == sorted((str(d[0]), d[1]) for d in data if item not in d[1])
+
+
+def test_columns_with_the_operators_names_stay_as_they_are(spark, rows, tmp_path):
+    r = random.Random(8)
+    text = lambda: " ".join("".join(r.choices("abcdefgh", k=6)) for _ in range(80))
+    names = ["copies", "score", "lang_pred", "row_key", "n_words", "n_removed", "rest", "given", "row", "size", "target", "id"]
+    schema = "doc_id bigint, text string, lang string, source string, " + ", ".join(f"{n} string" for n in names)
+    data = [(k, text(), "xa", "web", *(f"{n} {k}" for n in names)) for k in range(20)]
+    rows([(1, "an item of the benchmark")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows(data, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = run(spark, str(tmp_path))
+    assert mixed.columns == ["doc_id", "text", "lang", "source", *names, "repetition"]
+    assert sorted(tuple(m)[:-1] for m in mixed.collect()) == data
+    rows([], schema).write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
+    assert run(spark, str(tmp_path)).count() == 0

@@ -54,7 +54,7 @@ def components(ids, links):
     return {i: find(i) for i in ids}
 
 
-@pytest.mark.parametrize("length, percent", [(3, 90), (5, 80)])
+@pytest.mark.parametrize("length, percent", [(3, 90), (5, 80), (2, 40), (2, 20)])
 def test_similar_groups_equal_brute_force(rows, texts, length, percent):
     sets = {}
     for i, text in texts:
@@ -66,8 +66,14 @@ def test_similar_groups_equal_brute_force(rows, texts, length, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), expected[i]) for i in sets}
 
 
-def test_repeated_passages_equal_brute_force(rows, texts):
-    length, split = 35, {i: WORD.findall(t or "") for i, t in texts}
+@pytest.mark.parametrize("length", [12, 35, 65, 74])
+def test_repeated_passages_equal_brute_force(rows, texts, length):
+    r = random.Random(9)
+    passage = words(r, 160)
+    # Made-up texts that share runs of 60 to 100 words of one passage.
+    more = [" ".join(words(r, 9) + passage[k : k + 60 + k % 41] + words(r, 9)) for k in range(60)]
+    texts = [*texts, *enumerate(more, start=len(texts))]
+    split = {i: WORD.findall(t or "") for i, t in texts}
     windows = Counter(tuple(w[k : k + length]) for w in split.values() for k in range(len(w) - length + 1))
     expected = {}
     for i, w in split.items():
@@ -90,23 +96,29 @@ def test_suffix_automaton_finds_the_longest_match():
     assert automaton.matches(stream) == expected
 
 
-def test_scores_equal_brute_force(rows, texts):
+@pytest.mark.parametrize("order, part, ranges", [(1, 8 << 20, 32 << 20), (2, 3000, 9000), (3, 3000, 9000), (3, 8 << 20, 900)])
+def test_scores_equal_brute_force(rows, texts, monkeypatch, order, part, ranges):
+    monkeypatch.setattr("subscope.llm.backoff_scores.PART_BYTES", part)
+    monkeypatch.setattr("subscope.llm.backoff_scores.RANGE_BYTES", ranges)
     split = {i: WORD.findall(t or "") for i, t in texts}
-    own = {i: Counter(w) + Counter(zip(w, w[1:])) for i, w in split.items()}
-    total, size = sum(own.values(), Counter()), sum(map(len, split.values()))
+    grams = lambda w: Counter(tuple(w[k : k + n]) for n in range(order + 1) for k in range(len(w) - max(n, 1) + 1))
+    own = {i: grams(w) for i, w in split.items()}
+    total = Counter()
+    for counts in own.values():
+        total.update(counts)
     expected = {}
     for i, w in split.items():
-        left, score = total - own[i], 0.0
-        for k, word in enumerate(w):
-            tried = min(2, k + 1)
-            if k and left[w[k - 1], word]:
-                score += math.log(left[w[k - 1], word] / left[w[k - 1]])
-            elif left[word]:
-                score += math.log(0.4 ** (tried - 1) * left[word] / (size - len(w)))
-            else:
-                score += math.log(0.4**tried / (size - len(w)))
-        expected[i] = score
-    found = {r.doc_id: r for r in score_documents(rows(texts, TEXT)).collect()}
+        expected[i] = 0.0
+        for k in range(len(w)):
+            longest = min(order, k + 1)
+            score = 0.4**longest / max(1, total[()] - own[i][()])
+            for n in range(longest, 0, -1):
+                gram = tuple(w[k + 1 - n : k + 1])
+                if total[gram] > own[i][gram]:
+                    score = 0.4 ** (longest - n) * (total[gram] - own[i][gram]) / (total[gram[:-1]] - own[i][gram[:-1]])
+                    break
+            expected[i] += math.log(score)
+    found = {r.doc_id: r for r in score_documents(rows(texts, TEXT), order=order).collect()}
     assert {i: r.log_score for i, r in found.items()} == pytest.approx(expected)
     assert {i for i, r in found.items() if r.mean_log_score is None} == {i for i, w in split.items() if not w}
 
