@@ -11,7 +11,7 @@ A stage is written to the shared folder before the next one starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscope.llm.benchmark_leaks import find_leaks
@@ -26,6 +26,22 @@ REPEATED_WORDS = 50
 LEAST_LEAKED_WORDS = 3
 
 
+def _packed(docs: DataFrame, *named: str) -> DataFrame:
+    """The ``named`` columns, and all others in one column ``rest``, where no operator's columns can clash with them."""
+    return docs.select(*named, F.struct(F.lit(0).alias("rest"), *(docs[c].alias(f"_{c}") for c in docs.columns if c not in named)).alias("rest"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, in their order."""
+    held = packed.schema["rest"].dataType.names
+    return [F.col("rest").getField(f"_{c}").alias(c) if f"_{c}" in held else F.col(c) for c in docs.columns]
+
+
+def with_row_key(docs: DataFrame, *named: str) -> DataFrame:
+    """Packed documents with ``row_key``, which tells rows apart by id and text, also those that share an id or have none."""
+    return _packed(docs, "doc_id", "text", *named).withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter and those that resemble no language of the labelled ones.
 
@@ -34,12 +50,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     network = train_on(docs, F.lit(True))
     if network is None:
         return docs
-    return identify_language(docs, network).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
-
-
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add ``row_key``, which tells rows apart by id and text, also those that share an id or have none."""
-    return docs.withColumn("row_key", F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text"))
+    packed = _packed(docs, "text")
+    known = identify_language(packed, network).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    return known.select(_unpacked(packed, docs))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,15 +71,18 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     copies = stored(grouped.select("row_key").join(firsts, "row_key", "left_anti"), "left-out")
     repeated = linked.where("times > 1").select("row_key").join(copies, "row_key", "left_anti")
     once = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["doc_id", "text"])
-    return keyed.join(copies.union(repeated), "row_key", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    columns = _unpacked(keyed, docs)
+    return keyed.join(copies.union(repeated), "row_key", "left_anti").select(columns).union(once.select(columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that occur elsewhere; drop documents of which nothing is left."""
-    cut = remove_repeats(docs, length=REPEATED_WORDS).where("n_removed = 0 or n_removed < n_words")
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    sized = [c for c in docs.columns if c == "n_chars"]
+    packed = _packed(docs, "text", *sized)
+    cut = remove_repeats(packed, length=REPEATED_WORDS).where("n_removed = 0 or n_removed < n_words")
+    for c in sized:
+        cut = cut.withColumn(c, F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col(c)).cast(docs.schema[c].dataType))
+    return cut.select(_unpacked(packed, docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -76,15 +92,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     keyed = with_row_key(docs)
     leaks = find_leaks(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id="row_key").where(F.col("end") - F.col("begin") >= LEAST_LEAKED_WORDS).select("row_key").distinct()
-    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(leaks, "row_key", "left_anti").select(_unpacked(keyed, docs))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources reach their weights.  ``repetition`` counts a document's copies from 1."""
-    keyed = with_row_key(docs.drop("repetition"))
+    docs = docs.drop("repetition")
+    keyed = with_row_key(docs, "source")
     copies = mix_sources(keyed, id="row_key").where("copies > 0").groupBy("row_key").agg(F.max("copies").alias("copies"))
     repeated = keyed.join(copies, "row_key").withColumn("repetition", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*(c for c in docs.columns if c != "repetition"), "repetition")
+    return repeated.select(*_unpacked(keyed, docs), "repetition")
 
 
 STAGES = [
