@@ -18,6 +18,7 @@ JOBS = {
         "daily_paid_volume", "monthly_paid_report", "paid_summary", "country_paid_report",
         "country_paid_summary", "daily_cancellations", "monthly_cancellation_report",
         "cancellation_summary", "country_cancellation_report", "country_cancellation_summary", "yearly_revenue_bridge",
+        "cohort_lifetime_value", "earned_revenue_by_month",
     )
 }
 JOBS.update({
@@ -38,6 +39,7 @@ JOBS.update({
         "conversion_histogram", "fastest_conversions", "approx_conversion_delay_quantiles",
         "subscription_durations", "duration_summary", "duration_histogram", "longest_subscriptions",
         "approx_duration_quantiles", "lifetime_survival_curve", "acquisition_funnel", "complete_cohort_retention",
+        "daily_subscribers",
     )
 })
 JOBS.update({
@@ -54,6 +56,7 @@ JOBS.update({
     for name in (
         "load_subscription_events", "coerce_exported_events", "export_monthly_volume_report",
         "full_refresh_snapshot", "merge_event_changes", "current_monthly_revenue_report",
+        "event_version_history", "daily_summary_refresh", "ingest_event_export", "event_table_audit", "billing_reconciliation",
     )
 })
 JOBS["dashboard_snapshot_reports"] = dashboard.dashboard_snapshot_reports

@@ -21,7 +21,9 @@ from subscope.operators import overview as O
 from subscope.operators import reports as R
 from subscope.operators.forecast.history import paid_values
 from subscope.operators.lifecycle.acquisition import acquisition_funnel
+from subscope.operators.lifecycle.subscribers import daily_subscribers
 from subscope.operators.reports.bridge import yearly_revenue_bridge
+from subscope.operators.reports.value import cohort_lifetime_value, earned_revenue_by_month
 from subscope.operators.summary import daily_summary
 from subscope.plans.lifecycle import AS_OF
 from subscope.plans.sources import current_events, workspace
@@ -95,7 +97,10 @@ def dashboard_tables(events: DataFrame, with_trees: bool = True) -> dict[str, Ca
         "complete_cohort_retention": lambda: L.complete_cohort_retention(users),
         "lifetime_survival_curve": lambda: L.lifetime_survival_curve(users),
         "acquisition_funnel": lambda: acquisition_funnel(events),
+        "daily_subscribers": lambda: daily_subscribers(events),
         "yearly_revenue_bridge": lambda: yearly_revenue_bridge(events),
+        "cohort_lifetime_value": lambda: cohort_lifetime_value(events),
+        "earned_revenue_by_month": lambda: earned_revenue_by_month(events),
     })
     tables["forecast_totals"] = lambda: FC.forecast_totals(FC.weekly_trend_revenue_forecast(rows, HORIZON))
     tables["forecast_timeline"] = lambda: FC.revenue_timeline(rows, HORIZON)

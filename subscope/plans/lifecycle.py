@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subscope.operators import lifecycle as L
-from subscope.operators.lifecycle import acquisition
+from subscope.operators.lifecycle import acquisition, subscribers
 from subscope.plans.tables import events
 
 # Reporting time that ends the lifetimes of users who are still active.
@@ -68,6 +68,10 @@ def acquisition_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acquisition.acquisition_funnel(events(spark, tables_dir))
 
 
+def daily_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subscribers.daily_subscribers(events(spark, tables_dir))
+
+
 def lifetime_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.lifetime_histogram(_users(spark, tables_dir))
 

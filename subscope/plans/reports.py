@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subscope.operators import reports as R
-from subscope.operators.reports import bridge
+from subscope.operators.reports import bridge, value
 from subscope.plans.tables import stored_events as events
 
 
@@ -33,6 +33,14 @@ def yearly_revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bridge.yearly_revenue_bridge(events(spark, tables_dir))
 
 
+def cohort_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return value.cohort_lifetime_value(events(spark, tables_dir))
+
+
+def earned_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return value.earned_revenue_by_month(events(spark, tables_dir))
+
+
 def monthly_payments_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.monthly_payments_report(events(spark, tables_dir))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from subscope.schema import CANONICAL_COLUMNS, SOURCE_SCHEMA
+from subscope.session import materialize
 from subscope.sources.events import canonical_columns
 
 # Accepted timestamp text: date, a blank or 'T', time to the second, then nothing, 'Z' or an offset.
@@ -72,3 +73,17 @@ def coerce_exported_events(raw: DataFrame) -> DataFrame:
     renamed = canonical_columns(typed)
     rest = [c for c in renamed.columns if c not in CANONICAL_COLUMNS]
     return renamed.select(*CANONICAL_COLUMNS, *rest)
+
+
+def judge_export(raw: DataFrame) -> DataFrame:
+    """Every distinct export row with its typed source columns, its texts as ``texts``, and why it is unusable as ``reason``.
+
+    ``reason`` is 'bad id', 'no date', 'conflicting id' when different rows remain for the id, or NULL for a usable row.
+    """
+    names = SOURCE_SCHEMA.fieldNames()
+    typed = raw.select(*names).distinct().select(F.struct(*names).alias("texts"), *[_typed(f.name, f.dataType) for f in SOURCE_SCHEMA.fields])
+    fault = F.when(F.col("id").isNull(), F.lit("bad id")).when(F.col("dateUTC").isNull(), F.lit("no date"))
+    judged = materialize(typed.withColumn("reason", fault))
+    several = judged.where("reason IS NULL").groupBy("id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    conflicts = several.select("id", F.lit("conflicting id").alias("conflict"))
+    return judged.join(conflicts, "id", "left").select(*names, "texts", F.coalesce("reason", "conflict").alias("reason"))
