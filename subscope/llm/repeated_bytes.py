@@ -10,8 +10,8 @@ another and share it form a stretch.  Equal windows have equal leading tokens, w
 * Equal stretches are merged before they are sorted, so copies cost next to nothing.
 * A token with one stretch that occurs once has no repeated window.  One with one stretch that occurs more often has no others.
 * What is left is dealt out by ranges of leading tokens, whose bounds Spark samples.  Within a bucket, windows are
-  sorted by multikey quicksort, and equal neighbours marked.  A frequent token fills several buckets, so windows of the
-  tokens at a bucket's ends are also compared across buckets.
+  sorted by multikey quicksort, and equal neighbours marked.  Only tokens with more than LARGE_TOKEN stretches are divided
+  between buckets; their windows are also compared across them.
 
 What repeats is handed back to all places where its stretch occurs, and cut there.
 """
@@ -27,12 +27,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from subscope.llm.grouping import whole_groups
 from subscope.llm.storage import stored
 from subscope.llm.words import ByteHashes, mix, text_buffers
 
 GRAM = 32
 KEY = 50
 BLOCK_BYTES = 2 << 20
+# A task takes about 6 KB for each stretch that it sorts, so a token with this many takes about 100 MB.
+LARGE_TOKEN = 1 << 14
 
 
 class Stretches(NamedTuple):
@@ -114,7 +117,7 @@ def _list_stretches(documents: DataFrame, length: int, merged: bool) -> DataFram
 
 
 def _with_bytes(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """Token, body, copies, size and bytes of the wanted stretches, taken from their texts."""
+    """Token, slot, body, copies, size and bytes of the wanted stretches, taken from their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_buffers(batch.column("text"))
@@ -123,21 +126,22 @@ def _with_bytes(documents: DataFrame, wanted: DataFrame, length: int) -> DataFra
             start = own.column("start").to_numpy() + np.repeat(bounds[:-1], lists.value_lengths().to_numpy())
             end = start + own.column("size").to_numpy() + length - 1
             some = pa.array([data[a:b].tobytes() for a, b in zip(start, end)], pa.binary())
-            yield from own.select(["token", "body", "copies", "size"]).append_column("bytes", some).to_batches(BLOCK_BYTES // length)
+            yield from own.select(["token", "slot", "body", "copies", "size"]).append_column("bytes", some).to_batches(BLOCK_BYTES // length)
 
-    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("token", "body", "copies", "start", "size")).alias("wanted"))
-    return documents.select("row", "text").join(lists, "row").select("text", "wanted").mapInArrow(run, "token bigint, body bigint, copies bigint, size bigint, bytes binary")
+    lists = wanted.groupBy("row").agg(F.collect_list(F.struct("token", "slot", "body", "copies", "start", "size")).alias("wanted"))
+    return documents.select("row", "text").join(lists, "row").select("text", "wanted").mapInArrow(run, "token bigint, slot bigint, body bigint, copies bigint, size bigint, bytes binary")
 
 
 def _sorted_ranges(rows: DataFrame, length: int) -> DataFrame:
     """token, body and the runs of repeated windows of each stretch: the first one and the one after the last.
 
-    Every batch of a range is a bucket, sorted by itself.  The tokens at its two ends may go on in other buckets.  Their windows
-    are also listed one by one, equal ones once, and compared with those of other buckets.
+    A bucket has whole tokens, but for large ones, whose stretches have a ``slot`` each and so may lie in any number of buckets.
+    Windows of large tokens are also listed one by one, equal ones once, and compared with those of other buckets.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            token, size, copies = (batch.column(c).to_numpy() for c in ("token", "size", "copies"))
+        for table, _ in whole_groups(batches, ["token", "slot"]):
+            batch = table.combine_chunks().to_batches()[0]
+            slot, size, copies = (batch.column(c).to_numpy() for c in ("slot", "size", "copies"))
             hashes = ByteHashes(np.frombuffer(b"".join(batch.column("bytes").to_pylist()), dtype=np.uint8))
             of = np.repeat(np.arange(len(size)), size)
             offset = np.arange(len(of)) - (np.cumsum(size) - size)[of]
@@ -146,7 +150,7 @@ def _sorted_ranges(rows: DataFrame, length: int) -> DataFrame:
             before = np.append(False, again[:-1]) & (offset > 0)
             after = np.append(again[1:], False) & (offset < size[of] - 1)
             first, last = np.flatnonzero(again & ~before), np.flatnonzero(again & ~after)
-            open_ = np.flatnonzero(((token == token[:1]) | (token == token[-1:]))[of])
+            open_ = np.flatnonzero((slot != 0)[of])
             keys = [hashes.between(start[open_] + a, start[open_] + b).view(np.int64) for a, b in ((0, length // 2), (length // 2, length))]
             once = np.unique(keys[0] ^ mix(keys[1].view(np.uint64)).view(np.int64), return_index=True)[1]
             listed, none = open_[once], np.full(len(first), True)
@@ -158,7 +162,7 @@ def _sorted_ranges(rows: DataFrame, length: int) -> DataFrame:
                 pa.array(np.append(none, again[listed])),
             ], names=["token", "body", "first", "end", "key1", "key2", "known"])
 
-    ordered = rows.repartitionByRange("token", "body").sortWithinPartitions("token", "body")
+    ordered = rows.repartitionByRange("token", "slot").sortWithinPartitions("token", "slot")
     found = stored(ordered.mapInArrow(run, "token bigint, body bigint, first bigint, end bigint, key1 bigint, key2 bigint, known boolean"), "repeated-windows")
     new = F.when(~F.col("known"), F.struct("token", "body", "first", "end"))
     across = found.where("key1 IS NOT NULL").groupBy("key1", "key2").agg(F.count("*").alias("buckets"), F.collect_list(new).alias("new")).where("buckets > 1")
@@ -184,7 +188,8 @@ def cut_repeated_bytes(documents: DataFrame, text: str = "text", length: int = 2
     token = Window.partitionBy("token")
     kinds = kinds.select("*", F.count("*").over(token).alias("kinds"), F.sum("copies").over(token).alias("members")).where("members > 1").drop("members")
     kinds = stored(kinds, "stretches")
-    several = _sorted_ranges(_with_bytes(given, kinds.where("kinds > 1"), length), length)
+    slot = F.when(F.col("kinds") > LARGE_TOKEN, F.col("body")).otherwise(0)
+    several = _sorted_ranges(_with_bytes(given, kinds.where("kinds > 1").withColumn("slot", slot), length), length)
     alone = kinds.where("kinds = 1").select("token", "body", F.lit(0).cast("bigint").alias("first"), F.col("size").alias("end"))
     repeats = several.union(alone)
 

@@ -48,8 +48,10 @@ def test_cuts_equal_brute_force(rows, texts, monkeypatch, length, block):
     assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in found} == dict(enumerate(expected))
 
 
-def test_buckets_share_equal_windows(spark, rows, texts):
-    """With three stretches to a bucket, most equal windows lie in different ones."""
+@pytest.mark.parametrize("large", [1, 5, 1 << 14])
+def test_buckets_share_equal_windows(spark, rows, texts, monkeypatch, large):
+    """With three stretches to a batch, equal windows of a divided token lie in different buckets."""
+    monkeypatch.setattr(repeated_bytes, "LARGE_TOKEN", large)
     expected = brute_force([(t or "").encode() for t in texts], 100)
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
