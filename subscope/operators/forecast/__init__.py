@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscope.functions import PAID_TYPES, STANDARD_TYPES
@@ -85,21 +85,27 @@ def _with_total(forecast: DataFrame) -> DataFrame:
     return sums.select(F.coalesce("series", F.lit("total")).alias("series"), "day", "forecast")
 
 
-def _revenue_forecast(daily: DataFrame, model, horizon: int) -> DataFrame:
-    series = H.revenue_series(daily)
-    last = series.select(F.max("day")).scalar()
+def _revenue_forecast(daily: DataFrame, model, horizon: int, last_day: Column | None = None) -> DataFrame:
+    series = H.revenue_series(daily, last_day)
+    last = last_day if last_day is not None else series.select(F.max("day")).scalar()
     fitted = model(series, ["series"], horizon=horizon, last_day=last)
     return _with_total(_fill_missing_series(fitted, series, PAID_TYPES, last, horizon))
 
 
-def weekly_trend_revenue_forecast(rows: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Daily paid revenue per type for ``horizon`` days: weekday levels plus a shared slope."""
-    return _revenue_forecast(H.daily_paid_revenue(rows), weekly_trend_forecast, horizon)
+def weekly_trend_revenue_forecast(rows: DataFrame, horizon: int = HORIZON, last_day: Column | None = None) -> DataFrame:
+    """Daily paid revenue per type for ``horizon`` days after ``last_day``: weekday levels plus a shared slope.
+
+    ``last_day`` defaults to the last date with revenue.
+    """
+    return _revenue_forecast(H.daily_paid_revenue(rows), weekly_trend_forecast, horizon, last_day)
 
 
-def seasonal_revenue_forecast(rows: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Daily paid revenue per type for ``horizon`` days: changepoint trend plus weekly seasonality."""
-    return _revenue_forecast(H.daily_paid_revenue(rows), seasonal_forecast, horizon)
+def seasonal_revenue_forecast(rows: DataFrame, horizon: int = HORIZON, last_day: Column | None = None) -> DataFrame:
+    """Daily paid revenue per type for ``horizon`` days after ``last_day``: changepoint trend plus weekly seasonality.
+
+    ``last_day`` defaults to the last date with revenue.
+    """
+    return _revenue_forecast(H.daily_paid_revenue(rows), seasonal_forecast, horizon, last_day)
 
 
 def country_type_trend_forecast(rows: DataFrame, horizon: int = HORIZON) -> DataFrame:

@@ -122,12 +122,12 @@ def daily_paid_revenue(rows: DataFrame, min_rows: int = REVENUE_OUTLIER_MIN_ROWS
     return materialize(paid_sums(rows, min_rows, [*keys, "day"]))
 
 
-def revenue_series(daily: DataFrame) -> DataFrame:
+def revenue_series(daily: DataFrame, last_day: Column | None = None) -> DataFrame:
     """Long dense revenue series from daily paid revenue: one row per type and day, each from its own first day.
 
     Types without rows are absent here; forecasts still emit them as zeros.
     """
-    return dense_series(daily.withColumnRenamed("type", "series"), ["series"])
+    return dense_series(daily.withColumnRenamed("type", "series"), ["series"], last_day=last_day)
 
 
 def revenue_history(rows: DataFrame, min_rows: int = REVENUE_OUTLIER_MIN_ROWS) -> DataFrame:
@@ -214,8 +214,12 @@ def churn_history(df: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
-def revenue_features(rows: DataFrame, horizon: int = 30, min_rows: int = TREE_OUTLIER_MIN_ROWS) -> DataFrame:
-    """Observed days of paid revenue per type (no zero-filling) plus ``horizon`` future days.
+def revenue_features(
+    rows: DataFrame, horizon: int = 30, min_rows: int = TREE_OUTLIER_MIN_ROWS, last_day: Column | None = None
+) -> DataFrame:
+    """Observed days of paid revenue per type (no zero-filling) plus ``horizon`` days after ``last_day``.
+
+    ``last_day`` defaults to the last observed day.
 
     Features: weekday (Monday 0), day of month, month and the 0-based position
     of the row by date.  The table has one row per observed day, so numbering
@@ -227,7 +231,7 @@ def revenue_features(rows: DataFrame, horizon: int = 30, min_rows: int = TREE_OU
     ).withColumn("total", sum((F.col(t) for t in PAID_TYPES[1:]), F.col(PAID_TYPES[0]))).withColumn(
         "is_future", F.lit(False)
     )
-    last = daily.select(F.max("day")).scalar()
+    last = last_day if last_day is not None else daily.select(F.max("day")).scalar()
     future = daily.sparkSession.range(1).select(
         F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("day")
     ).where(F.col("day").isNotNull()).select(

@@ -18,7 +18,7 @@ JOBS = {
         "daily_paid_volume", "monthly_paid_report", "paid_summary", "country_paid_report",
         "country_paid_summary", "daily_cancellations", "monthly_cancellation_report",
         "cancellation_summary", "country_cancellation_report", "country_cancellation_summary", "yearly_revenue_bridge",
-        "cohort_lifetime_value", "earned_revenue_by_month",
+        "cohort_lifetime_value", "earned_revenue_by_month", "cancellation_reason_report",
     )
 }
 JOBS.update({
@@ -39,7 +39,7 @@ JOBS.update({
         "conversion_histogram", "fastest_conversions", "approx_conversion_delay_quantiles",
         "subscription_durations", "duration_summary", "duration_histogram", "longest_subscriptions",
         "approx_duration_quantiles", "lifetime_survival_curve", "acquisition_funnel", "complete_cohort_retention",
-        "daily_subscribers",
+        "daily_subscribers", "churn_risk_scores",
     )
 })
 JOBS.update({
@@ -49,6 +49,7 @@ JOBS.update({
         "country_type_trend_forecast", "forecast_totals", "forecast_timeline", "volume_history",
         "volume_forecast", "churn_history", "churn_forecast", "churn_forecast_summary", "revenue_features",
         "boosted_revenue_forecast", "forest_revenue_forecast", "forest_revenue_history", "daily_histories",
+        "revenue_forecast_backtest",
     )
 })
 JOBS.update({

@@ -20,12 +20,15 @@ from subscope.operators import lifecycle as L
 from subscope.operators import overview as O
 from subscope.operators import reports as R
 from subscope.operators.forecast.history import paid_values
+from subscope.operators.forecast.backtest import revenue_forecast_backtest
 from subscope.operators.lifecycle.acquisition import acquisition_funnel
+from subscope.operators.lifecycle.risk import churn_risk_scores
 from subscope.operators.lifecycle.subscribers import daily_subscribers
 from subscope.operators.reports.bridge import yearly_revenue_bridge
+from subscope.operators.reports.reasons import cancellation_reason_report
 from subscope.operators.reports.value import cohort_lifetime_value, earned_revenue_by_month
 from subscope.operators.summary import daily_summary
-from subscope.plans.lifecycle import AS_OF
+from subscope.plans.lifecycle import AS_OF, RISK_CUTOFF
 from subscope.plans.sources import current_events, workspace
 from subscope.session import materialize
 from subscope.sources.events import canonical_columns
@@ -98,6 +101,8 @@ def dashboard_tables(events: DataFrame, with_trees: bool = True) -> dict[str, Ca
         "lifetime_survival_curve": lambda: L.lifetime_survival_curve(users),
         "acquisition_funnel": lambda: acquisition_funnel(events),
         "daily_subscribers": lambda: daily_subscribers(events),
+        "churn_risk_scores": lambda: churn_risk_scores(events, RISK_CUTOFF),
+        "cancellation_reason_report": lambda: cancellation_reason_report(events),
         "yearly_revenue_bridge": lambda: yearly_revenue_bridge(events),
         "cohort_lifetime_value": lambda: cohort_lifetime_value(events),
         "earned_revenue_by_month": lambda: earned_revenue_by_month(events),
@@ -108,6 +113,7 @@ def dashboard_tables(events: DataFrame, with_trees: bool = True) -> dict[str, Ca
     tables["forest_revenue_history"] = lambda: FC.forest_history(groups)
     if with_trees:
         tables["boosted_revenue_forecast"] = lambda: FC.boosted_revenue_forecast(FC.revenue_features(rows, HORIZON))
+        tables["revenue_forecast_backtest"] = lambda: revenue_forecast_backtest(rows, horizon=HORIZON)
         tables["forest_revenue_forecast"] = lambda: FC.forest_revenue_forecast(groups, HORIZON)
     return tables
 

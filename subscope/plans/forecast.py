@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subscope.operators import forecast as FC
+from subscope.operators.forecast import backtest
 from subscope.plans.tables import stored_events as events
 
 HORIZON = 30
@@ -89,3 +90,7 @@ def forest_revenue_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, events, churn and inflow per day in one table."""
     return FC.daily_histories(events(spark, tables_dir))
+
+
+def revenue_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest.revenue_forecast_backtest(_rows(spark, tables_dir), horizon=HORIZON)

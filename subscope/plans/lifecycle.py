@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subscope.operators import lifecycle as L
-from subscope.operators.lifecycle import acquisition, subscribers
+from subscope.operators.lifecycle import acquisition, risk, subscribers
 from subscope.plans.tables import events
 
 # Reporting time that ends the lifetimes of users who are still active.
 AS_OF = "2025-06-01 00:00:00"
+# Risks are scored as of this time, and held against the ninety days after it.
+RISK_CUTOFF = "2024-10-01 00:00:00"
 
 
 def _users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,3 +124,7 @@ def longest_subscriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.approx_quartiles(_durations(spark, tables_dir), "duration_days")
+
+
+def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.churn_risk_scores(events(spark, tables_dir), RISK_CUTOFF)

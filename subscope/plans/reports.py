@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subscope.operators import reports as R
-from subscope.operators.reports import bridge, value
+from subscope.operators.reports import bridge, reasons, value
 from subscope.plans.tables import stored_events as events
 
 
@@ -107,3 +107,7 @@ def country_cancellation_report(spark: SparkSession, tables_dir: str) -> DataFra
 
 def country_cancellation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.country_cancellation_summary(events(spark, tables_dir))
+
+
+def cancellation_reason_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reasons.cancellation_reason_report(events(spark, tables_dir))
