@@ -1,10 +1,11 @@
 """Find vectors that point nearly the same way, with spherical-cap filters.
 
-Filter directions form a product code: a vector is turned by a random rotation and
+Filter directions form product codes: for each code a vector is turned by a random rotation and
 cut into blocks, each block has a few random directions, and every choice of one
 direction per block is a filter.  The rotation spreads vectors evenly over the blocks, also
-those with most of their length in a few coordinates.  A vector belongs to all filters whose product with it exceeds a
-threshold.  They are found block by block, dropping at once every choice that can't get
+those with most of their length in a few coordinates.  Filters of one code resemble each other, so there are many small
+codes instead of a large one: similar vectors then meet in fewer filters a vector.  A vector belongs to all filters whose
+product with it exceeds a threshold.  They are found block by block, dropping at once every choice that can't get
 there any more.  Vectors that meet in a filter are compared exactly.
 
 The threshold comes from the similarity that is asked for: it is the highest at
@@ -24,8 +25,11 @@ from pyspark.sql import functions as F
 from subscope.llm.grouping import components, reach, split_large_groups, whole_groups
 from subscope.llm.storage import stored
 
+CODES = 64
 BLOCKS = 2
-DIRECTIONS = 64
+# More vectors need more filters, so that each holds about as many.  Beyond the last, large groups are split.
+DIRECTIONS = (4, 8, 16, 32, 64)
+FILTER_VECTORS = 250
 RECALL = 0.95
 GROUP_VECTORS = 1000
 BATCH_VECTORS = 2000
@@ -34,48 +38,63 @@ BATCH_VECTORS = 2000
 class CapFilters:
     """The filters for vectors of one length.  The same arguments give the same filters."""
 
-    def __init__(self, length: int, cosine: float, recall: float = RECALL, seed: int = 5) -> None:
+    def __init__(self, length: int, cosine: float, directions: int = DIRECTIONS[0], recall: float = RECALL, seed: int = 5) -> None:
         random = np.random.default_rng([seed, length])
         cuts = np.array_split(np.arange(length), min(BLOCKS, length))
-        rotation = np.linalg.qr(np.random.default_rng([seed, length, 1]).normal(size=(length, length)))[0]
-        self.codes = []
-        for cut in cuts:
-            code = random.normal(size=(DIRECTIONS, len(cut)))
-            code /= np.linalg.norm(code, axis=1, keepdims=True) * np.sqrt(len(cuts))
-            self.codes.append(rotation[:, cut] @ code.T)
+        self.shape = CODES, len(cuts), directions
+        columns = []
+        for _ in range(CODES):
+            rotation = np.linalg.qr(random.normal(size=(length, length)))[0]
+            for cut in cuts:
+                code = random.normal(size=(directions, len(cut)))
+                code /= np.linalg.norm(code, axis=1, keepdims=True) * np.sqrt(len(cuts))
+                columns.append(rotation[:, cut] @ code.T)
+        self.columns = np.concatenate(columns, axis=1)
         one, way = random.normal(size=(2, 2000, length))
         one /= np.linalg.norm(one, axis=1, keepdims=True)
         way -= (way * one).sum(axis=1, keepdims=True) * one
         way /= np.maximum(np.linalg.norm(way, axis=1, keepdims=True), 1e-300)
         two = cosine * one + np.sqrt(1 - cosine**2) * way
-        meet = np.concatenate([np.minimum(self._all(one[i : i + 200]), self._all(two[i : i + 200])).max(axis=1) for i in range(0, 2000, 200)])
+        some = max(1, (1 << 21) // (CODES * directions ** len(cuts)))
+        meet = np.concatenate([np.minimum(self._all(one[i : i + some]), self._all(two[i : i + some])).max(axis=1) for i in range(0, 2000, some)])
         self.threshold = float(np.quantile(meet, 1 - recall))
 
-    def _blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
-        return [vectors @ code for code in self.codes]
+    def _products(self, vectors: np.ndarray) -> np.ndarray:
+        """Products by vector, code, block and direction."""
+        return (vectors @ self.columns).reshape(len(vectors), *self.shape)
 
     def _all(self, vectors: np.ndarray) -> np.ndarray:
-        total = np.zeros((len(vectors), 1))
-        for part in self._blocks(vectors):
-            total = (total[:, :, None] + part[:, None, :]).reshape(len(vectors), -1)
-        return total
+        products = self._products(vectors)
+        total = np.zeros((len(vectors), CODES, 1))
+        for k in range(self.shape[1]):
+            total = (total[..., None] + products[:, :, k, None, :]).reshape(len(vectors), CODES, -1)
+        return total.reshape(len(vectors), -1)
 
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and filter number of every filter that each unit vector belongs to, at least its best one."""
-        parts = self._blocks(vectors)
-        tops = np.array([p.max(axis=1) for p in parts])
-        needed = np.minimum(self.threshold, tops.sum(axis=0)) - 1e-12
-        rows, filters, sums = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64), np.zeros(len(vectors))
-        for k, part in enumerate(parts):
-            total = sums[:, None] + part[rows]
-            pick, code = np.nonzero(total + tops[k + 1 :].sum(axis=0)[rows][:, None] >= needed[rows][:, None])
-            rows, filters, sums = rows[pick], filters[pick] * DIRECTIONS + code, total[pick, code]
+        products = self._products(vectors)
+        tops = products.max(axis=3)
+        best = tops.sum(axis=2)
+        needed = np.minimum(self.threshold, best.max(axis=1)) - 1e-12
+        rows, codes = np.nonzero(best >= needed[:, None])
+        filters, sums = codes, np.zeros(len(rows))
+        for k in range(self.shape[1]):
+            total = sums[:, None] + products[rows, codes, k]
+            rest = tops[rows, codes, k + 1 :].sum(axis=1)
+            pick, direction = np.nonzero(total + rest[:, None] >= needed[rows][:, None])
+            rows, codes, filters, sums = rows[pick], codes[pick], filters[pick] * self.shape[2] + direction, total[pick, direction]
         return rows, filters
 
 
 @lru_cache(maxsize=8)
-def filters_for(length: int, cosine: float) -> CapFilters:
-    return CapFilters(length, cosine)
+def filters_for(length: int, cosine: float, directions: int = DIRECTIONS[0]) -> CapFilters:
+    return CapFilters(length, cosine, directions)
+
+
+def _directions(vectors: int) -> int:
+    """The fewest directions a block with which ``vectors`` leave no more than FILTER_VECTORS in a filter, at eight filters each."""
+    enough = [d for d in DIRECTIONS if 8 * vectors <= FILTER_VECTORS * CODES * d**BLOCKS]
+    return enough[0] if enough else DIRECTIONS[-1]
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
@@ -84,7 +103,7 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _filter_rows(classes: DataFrame, cosine: float) -> DataFrame:
+def _filter_rows(classes: DataFrame, cosine: float, directions: int) -> DataFrame:
     """Each vector once for each of its filters, with the list of them all."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,7 +112,7 @@ def _filter_rows(classes: DataFrame, cosine: float) -> DataFrame:
                 same = batch.take(pa.array(np.flatnonzero(lengths == length)))
                 for at in range(0, same.num_rows, BATCH_VECTORS):
                     some = same.slice(at, BATCH_VECTORS)
-                    rows, filters = filters_for(int(length), cosine).decode(_unit(some.column("vector")))
+                    rows, filters = filters_for(int(length), cosine, directions).decode(_unit(some.column("vector")))
                     order = np.lexsort((filters, rows))
                     rows, filters = rows[order], filters[order]
                     first = np.searchsorted(rows, np.arange(some.num_rows + 1))
@@ -163,7 +182,8 @@ def link_vectors(vectors: DataFrame, cosine: float, id: str = "vec_id", vector:
     valid = given.where(usable)
     classes = stored(valid.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
 
-    rows = stored(_filter_rows(classes, cosine), "filter-rows")
+    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    rows = stored(_filter_rows(classes, cosine, _directions(largest)), "filter-rows")
     shared = rows.groupBy("label", "length", "filter").agg(F.count("*").alias("members")).where("members > 1")
     found = stored(_compare(split_large_groups(rows.join(shared, ["label", "length", "filter"]), "id", "members", GROUP_VECTORS), cosine), "vector-links")
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))

@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 
 from subscope.llm.storage import new_folder
 from subscope.llm.url_filter import UrlRule, judge_urls
@@ -66,11 +67,12 @@ def test_vector_links_reach_the_recall(rows):
     assert found[200].component_id == 0 and not found[200].kept
 
 
-def test_uneven_vectors_share_filters_too():
+@pytest.mark.parametrize("directions", [4, 16])
+def test_uneven_vectors_share_filters_too(directions):
     random = np.random.default_rng(3)
     unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
     for scale in (np.ones(64), np.repeat([3.0, 1.0], 32), np.repeat([1.0, 0.0], 32), 0.9 ** np.arange(64)):
         one, way = unit(random.normal(size=(1000, 64)) * scale), random.normal(size=(1000, 64)) * scale
         two = 0.93 * one + np.sqrt(1 - 0.93**2) * unit(way - (way * one).sum(axis=1, keepdims=True) * one)
-        met = [set(zip(*map(np.ndarray.tolist, filters_for(64, 0.93).decode(v)))) for v in (one, two)]
+        met = [set(zip(*map(np.ndarray.tolist, filters_for(64, 0.93, directions).decode(v)))) for v in (one, two)]
         assert len({row for row, _ in met[0] & met[1]}) >= 900
