@@ -5,7 +5,8 @@ overview, volume and churn table rolls up from one daily summary of it, revenue
 forecasts share one table of counted payments, and lifecycle tables share one
 row per user.  So events are scanned about ten times, however many tables are
 written.  Each output is written as its own Parquet table under one folder, and the
-job returns one row per table written.
+job returns one row per table written.  The backtest of revenue forecasts isn't among them: it
+fits nine more models, and is run when a forecast is chosen.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from subscope.operators import lifecycle as L
 from subscope.operators import overview as O
 from subscope.operators import reports as R
 from subscope.operators.forecast.history import paid_values
-from subscope.operators.forecast.backtest import revenue_forecast_backtest
 from subscope.operators.lifecycle.acquisition import acquisition_funnel
 from subscope.operators.lifecycle.risk import churn_risk_scores
 from subscope.operators.lifecycle.subscribers import daily_subscribers
@@ -113,7 +113,6 @@ def dashboard_tables(events: DataFrame, with_trees: bool = True) -> dict[str, Ca
     tables["forest_revenue_history"] = lambda: FC.forest_history(groups)
     if with_trees:
         tables["boosted_revenue_forecast"] = lambda: FC.boosted_revenue_forecast(FC.revenue_features(rows, HORIZON))
-        tables["revenue_forecast_backtest"] = lambda: revenue_forecast_backtest(rows, horizon=HORIZON)
         tables["forest_revenue_forecast"] = lambda: FC.forest_revenue_forecast(groups, HORIZON)
     return tables
 
