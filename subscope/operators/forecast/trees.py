@@ -8,6 +8,7 @@ driver threads, each fit being an ordinary distributed MLlib job.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
@@ -27,6 +28,8 @@ FOREST_TREES = 200
 SEED = 42
 MIN_BOOSTED_DAYS = 5
 MIN_FOREST_GROUPS = 10
+# MLlib keeps a four-byte count for every tree beside each training row, so this many counts are 80 MB.
+FOREST_COUNTS_PER_TASK = 20_000_000
 FEATURES = ("weekday", "day_of_month", "month", "position")
 
 
@@ -73,12 +76,14 @@ def forest_revenue_forecast(groups: DataFrame, horizon: int = 30, trees: int = F
 
     ``groups`` has the summed value of each event time and paid type.  Scores every
     type on each of the ``horizon`` dates after the last event date; one without groups
-    has forecast 0.  Fewer than 10 groups give no rows.
+    has forecast 0.  Fewer than 10 groups give no rows.  More groups are learned from in
+    more tasks, not in larger ones.
     """
     spark = groups.sparkSession
     empty = spark.createDataFrame([], "series string, day date, forecast double")
     groups = materialize(groups)
-    if groups.count() < MIN_FOREST_GROUPS:
+    count = groups.count()
+    if count < MIN_FOREST_GROUPS:
         return empty
     first = groups.select(F.min(F.to_date("event_ts"))).scalar()
     last = groups.select(F.max(F.to_date("event_ts"))).scalar()
@@ -92,6 +97,9 @@ def forest_revenue_forecast(groups: DataFrame, horizon: int = 30, trees: int = F
         }
 
     train = groups.withColumns(calendar(F.col("event_ts")))
+    tasks = math.ceil(count * trees / FOREST_COUNTS_PER_TASK)
+    if tasks > 1:
+        train = train.repartition(max(tasks, spark.sparkContext.defaultParallelism))
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="type", outputCol="type_index", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCol="type_index", outputCol="type_vec", dropLast=False),

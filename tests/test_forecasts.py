@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from subscope.operators.forecast import trees
 from subscope.operators.forecast.seasonal import fit_predict, seasonal_forecast
 from subscope.operators.forecast.trend import weekly_trend_forecast
 from subscope.plans import JOBS
@@ -158,3 +159,21 @@ def test_files_without_payment_columns_use_list_prices(spark, data_root, tmp_pat
     found = JOBS["revenue_history"](spark, str(tmp_path)).orderBy("day").collect()
     assert found == JOBS["list_price_revenue_history"](spark, os.path.join(data_root, "sf0.001")).orderBy("day").collect()
     assert sum(r.total for r in found) > 0
+
+
+def test_forest_learns_from_all_groups_in_tasks_of_bounded_size(spark, monkeypatch):
+    fit, sizes = trees.Pipeline.fit, []
+
+    def watched(pipeline, train):
+        sizes.extend(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect())
+        return fit(pipeline, train)
+
+    monkeypatch.setattr(trees.Pipeline, "fit", watched)
+    monkeypatch.setattr(trees, "FOREST_COUNTS_PER_TASK", 200)
+    hours = spark.range(0, 2000, 1, 1).selectExpr(
+        "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, id) AS event_ts", "'new' AS type", "double(id % 24) AS value"
+    )
+    forecast = trees.forest_revenue_forecast(hours, horizon=3, trees=2)
+    assert forecast.count() == 4 * 3
+    assert sum(sizes) == 2000
+    assert max(sizes) <= 101
